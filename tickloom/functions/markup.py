@@ -38,8 +38,9 @@ class _Element:
 class _Outline(HTMLParser):
     """Notes in one pass where a page's paragraphs and the first match of each selector lie."""
 
-    def __init__(self, selectors: Sequence[str]):
+    def __init__(self, selectors: Sequence[str], close_paragraphs: bool):
         super().__init__()
+        self._close_paragraphs = close_paragraphs
         self.first_match: dict[str, _Element] = {}
         self._wanted: dict[str, list[tuple[str, str]]] = {}
         for selector in selectors:
@@ -54,6 +55,8 @@ class _Outline(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
+        if tag == "p" and self._close_paragraphs and not self._embedding:
+            self.handle_endtag("p")
         self._embedding += tag in _EMBEDDED
         element = _Element(tag, self._embedding, len(self._texts), len(self._paragraphs))
         self._open.append(element)
@@ -93,11 +96,13 @@ class _Outline(HTMLParser):
         return [self.text_of(p) for p in inside if p.embedding == element.embedding]
 
 
-def read_page(html: str | None, containers: Sequence[str] = CONTAINERS) -> tuple[str, str | None]:
+def read_page(
+    html: str | None, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
+) -> tuple[str, str | None]:
     """Where the text of one page was found, and that text."""
     if html is None:
         return "failed", None
-    page = _Outline([*containers, "title"])
+    page = _Outline([*containers, "title"], close_paragraphs)
     try:
         page.feed(html)
         page.close()
@@ -112,16 +117,19 @@ def read_page(html: str | None, containers: Sequence[str] = CONTAINERS) -> tuple
     return "none", ""
 
 
-def main_text(html: Column, containers: Sequence[str] = CONTAINERS) -> Column:
+def main_text(
+    html: Column, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
+) -> Column:
     """A struct of `text_source` and `text` for each page.
 
     The text joins the paragraphs of the first of `containers` that the page has, or else is its
-    title. An unclosed paragraph runs to its parent's end and so includes the later ones.
+    title. An unclosed paragraph runs to its parent's end and so includes the later ones, unless
+    `close_paragraphs` ends it at the next.
     """
 
     @F.pandas_udf("text_source string, text string")
     def read_pages(pages: pd.Series) -> pd.DataFrame:
-        texts = [read_page(page, containers) for page in pages]
+        texts = [read_page(page, containers, close_paragraphs) for page in pages]
         return pd.DataFrame(texts, columns=["text_source", "text"])
 
     return read_pages(html)

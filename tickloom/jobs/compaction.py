@@ -43,6 +43,15 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
     table.publish([folder for folder in current if partition_of(folder) not in targets] + merged)
 
 
+def compact_table(
+    spark: SparkSession, kind: str, path: str, file_bytes: int = FILE_BYTES
+) -> list[str]:
+    """Compact a table of any kind in `stores`, and list the folders that may now be expired."""
+    table = getattr(stores, kind)(spark, path)
+    compact(table, file_bytes)
+    return table.superseded()
+
+
 def compact_archive(spark: SparkSession, archive: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Compact the news archive, and report on each day's articles and files."""
     table = stores.news_archive(spark, archive)

@@ -18,31 +18,40 @@ class NewsDesk:
 
     The registry decides what is new, so it is written last: a run that stops earlier finds the
     same articles again, and adds to the archive only those that it lacks.
+
+    `order` decides which copy of a link is its first, and `cut_off` whether a malformed item
+    ends its feed.
     """
 
-    def __init__(self, spark: SparkSession, registry: str, archive: str, quarantine: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry: str,
+        archive: str,
+        quarantine: str,
+        order: Sequence[str] = feeds.POLLING_ORDER,
+        cut_off: bool = True,
+    ):
         self.registry = stores.news_registry(spark, registry)
         self.archive = stores.news_archive(spark, archive)
         self.quarantine = stores.news_quarantine(spark, quarantine)
+        self._order = order
+        self._cut_off = cut_off
 
-    def ingest(
-        self, responses: DataFrame, keywords: DataFrame, order: Sequence[str] = feeds.POLLING_ORDER
-    ) -> int:
+    def ingest(self, responses: DataFrame, keywords: DataFrame) -> int:
         """Archive and register the new articles in `responses`, and say how many there were."""
-        articles = self.find_new(responses, keywords, order)
+        articles = self.find_new(responses, keywords)
         count = articles.count()
         if count:
             self.registry.append(self.add_to_archive(articles))
         logger.info("Fetched %d new articles", count)
         return count
 
-    def find_new(
-        self, responses: DataFrame, keywords: DataFrame, order: Sequence[str] = feeds.POLLING_ORDER
-    ) -> DataFrame:
+    def find_new(self, responses: DataFrame, keywords: DataFrame) -> DataFrame:
         """The tagged articles that are not registered yet. Refused items are quarantined."""
-        items = materialize(feeds.feed_items(inputs.spread(responses)))
+        items = materialize(feeds.feed_items(inputs.spread(responses), self._cut_off))
         self.quarantine.upsert(feeds.refused(items))
-        articles = materialize(feeds.new_articles(items, self.registry.scan(), order))
+        articles = materialize(feeds.new_articles(items, self.registry.scan(), self._order))
         return materialize(feeds.with_archive_day(with_tags(articles, keywords)))
 
     def add_to_archive(self, articles: DataFrame) -> DataFrame:
@@ -63,10 +72,16 @@ class NewsDesk:
 
 
 def ingest_news(
-    spark: SparkSession, responses: str, keywords: str, registry: str, archive: str, quarantine: str
+    spark: SparkSession,
+    responses: str,
+    keywords: str,
+    registry: str,
+    archive: str,
+    quarantine: str,
+    cut_off: bool = True,
 ) -> int:
     """Tag, archive and register the articles not seen before, and say how many there were."""
-    return NewsDesk(spark, registry, archive, quarantine).ingest(
+    return NewsDesk(spark, registry, archive, quarantine, cut_off=cut_off).ingest(
         inputs.FEED_RESPONSES.read(spark, responses), inputs.COMPANY_KEYWORDS.read(spark, keywords)
     )
 

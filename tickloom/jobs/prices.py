@@ -8,17 +8,19 @@ from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 
 
-def load_history(spark: SparkSession, responses: str, dataset: str, quarantine: str) -> DataFrame:
+def load_history(
+    spark: SparkSession, responses: str, dataset: str, quarantine: str, allow_empty: bool = False
+) -> DataFrame:
     """Replace the price history by the prices in all landed responses, and return it.
 
     What cannot be read goes to `quarantine` with a reason. A load without any price keeps the
-    old dataset.
+    old dataset, unless `allow_empty`.
     """
     landed = inputs.HISTORY_RESPONSES.read(spark, responses).dropDuplicates(["response_id"])
     pairs = materialize(history.checked_pairs(landed))
     stores.history_quarantine(spark, quarantine).upsert(history.rejects(pairs))
     table = stores.price_history(spark, dataset)
-    table.replace(history.price_rows(pairs), allow_empty=False)
+    table.replace(history.price_rows(pairs), allow_empty)
     return table.read()
 
 

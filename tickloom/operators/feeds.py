@@ -22,10 +22,11 @@ ARRIVAL_ORDER = ("landed_at", "feed_ord", "response_id", "item_pos")
 SKETCH_BITS = 14
 
 
-def feed_items(responses: DataFrame) -> DataFrame:
+def feed_items(responses: DataFrame, cut_off: bool = True) -> DataFrame:
     """One row per item, with its response's columns. Copies of a response stay.
 
-    A feed is trusted up to its first `MALFORMED` item; the items after it are `CUT_OFF`.
+    A feed is trusted up to its first `MALFORMED` item; the items after it are `CUT_OFF`. Without
+    `cut_off`, only the malformed items themselves are refused.
     """
     carried = [name for name in responses.columns if name != "body"]
     parsed = with_costly_columns(responses, feed=rss.parse_feed(F.col("body")))
@@ -33,7 +34,7 @@ def feed_items(responses: DataFrame) -> DataFrame:
     first_fault = F.array_position(F.transform("items", rss.is_malformed), True)
     state = (
         F.when(rss.is_malformed(F.col("item")), MALFORMED)
-        .when(F.col("first_fault").between(1, F.col("item_pos")), CUT_OFF)
+        .when(F.col("first_fault").between(1, F.col("item_pos")) & F.lit(cut_off), CUT_OFF)
         .otherwise(ACCEPTED)
     )
     return (

@@ -64,13 +64,15 @@ def fetch_outcomes(requests: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def extract_texts(downloads: DataFrame, containers: Sequence[str] = CONTAINERS) -> DataFrame:
+def extract_texts(
+    downloads: DataFrame, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
+) -> DataFrame:
     """Every download's `text_source` and `text`, the latter null if the download failed.
 
     This runs where the pages are read, so that no HTML is ever shuffled.
     """
     identity = ["url", "fetched_at", "response_id"]
-    page = main_text(_html(), containers).alias("page")
+    page = main_text(_html(), containers, close_paragraphs).alias("page")
     return downloads.select(*identity, page).select(*identity, "page.*")
 
 

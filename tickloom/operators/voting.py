@@ -38,6 +38,19 @@ def with_verdict(ballots: DataFrame) -> DataFrame:
     )
 
 
+def tally(verdicts: DataFrame) -> DataFrame:
+    """One row per request and voted label: its votes, their mean score, and whether it won."""
+    camp, label = F.col("camp"), F.col("camp")[0]["label"]
+    return verdicts.withColumn("camp", F.explode(_camps(F.filter("results", is_vote)))).select(
+        "request_id",
+        label.alias("label"),
+        F.array_size(camp).alias("votes"),
+        (_total(camp["score"]) / F.array_size(camp)).alias("mean_score"),
+        camp[0]["model_name"].alias("first_voter"),
+        (label == F.col("final_label")).alias("is_winner"),
+    )
+
+
 def rescore_queue(verdicts: DataFrame) -> DataFrame:
     """The verdicts that lack votes, and whether the missing ones together could overturn them."""
     winners = F.filter("results", lambda result: result["label"] == F.col("final_label"))
@@ -93,14 +106,18 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _winning_camp(votes: Column, strength: Callable[[Column], Column]) -> Column:
-    """The votes for the strongest label, the first voted among equals; null without votes."""
-    camps = F.transform(
+def _camps(votes: Column) -> Column:
+    """The votes grouped by label, in the order in which the labels were first voted."""
+    return F.transform(
         F.array_distinct(votes["label"]),
         lambda label: F.filter(votes, lambda vote: vote["label"] == label),
     )
+
+
+def _winning_camp(votes: Column, strength: Callable[[Column], Column]) -> Column:
+    """The votes for the strongest label, the first voted among equals; null without votes."""
     ranked = F.transform(
-        camps, lambda camp, place: F.struct(strength(camp), -place, camp.alias("camp"))
+        _camps(votes), lambda camp, place: F.struct(strength(camp), -place, camp.alias("camp"))
     )
     return F.array_max(ranked)["camp"]
 

@@ -49,6 +49,11 @@ def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.result_rows(ballots, "request_id").drop("raw_response")
 
 
+def vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vote went: every label voted for a request, the losing ones included."""
+    return voting.tally(DataFolder(spark, data_dir).verdicts())
+
+
 def ensemble_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifiers' results voted into one label, mean score and band per request."""
     verdicts = DataFolder(spark, data_dir).verdicts()

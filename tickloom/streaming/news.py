@@ -30,10 +30,10 @@ def stream_news(
 
     The registry is the stream's memory, so a link is emitted once for all time.
     """
-    desk = NewsDesk(spark, registry, archive, quarantine)
+    desk = NewsDesk(spark, registry, archive, quarantine, ARRIVAL_ORDER)
 
     def ingest(feeds: DataFrame, batch_id: int) -> None:
-        desk.ingest(feeds, inputs.COMPANY_KEYWORDS.read(spark, keywords), ARRIVAL_ORDER)
+        desk.ingest(feeds, inputs.COMPANY_KEYWORDS.read(spark, keywords))
 
     landed = inputs.FEED_RESPONSES.stream(spark, responses, files_per_batch)
     return start(landed, ingest, checkpoint, interval)
