@@ -9,6 +9,7 @@ from tickloom.operators.predictions import panel_of
 from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 from tickloom.sources.calls import land
+from tickloom.sources.folders import Folder
 
 DOCUMENT_SCHEMA = """
     request_id bigint, status_code int, error string, url string, company string,
@@ -80,13 +81,16 @@ def request_missing_sentiment(
     """Add a request to `log` for each tagged company that nobody has asked about, and return them.
 
     The log can be passed to the other sentiment jobs as their requests, and may be `requests`
-    itself, in which case a second run finds nothing missing.
+    itself. A request that it already holds is not added again.
     """
     missing = companies.backlog(
         inputs.spread(inputs.NEWS_REGISTRY.read(spark, articles)),
         inputs.COMPANY_KEYWORDS.read(spark, keywords),
         inputs.ARTICLE_REQUESTS.read(spark, requests),
     )
+    if Folder(spark, log).glob("*"):
+        logged = inputs.ARTICLE_REQUESTS.read(spark, log).select("url", "company").distinct()
+        missing = missing.join(logged, ["url", "company"], "left_anti")
     return land(missing.withColumn("requested_at", F.current_timestamp()), log, "request_id")
 
 

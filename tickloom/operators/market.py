@@ -18,6 +18,8 @@ UNKNOWN_SECTOR = "unknown"
 # With fewer returns than this, a beta or a correlation is noise.
 MIN_RETURNS = 20
 
+_PAIRS_AT_ONCE = 500
+
 
 def history_gaps(prices: DataFrame) -> DataFrame:
     """Stretches of days on which the market has prices and a symbol has none."""
@@ -158,7 +160,8 @@ def _correlate_tile(tile: pa.Table) -> pa.Table:
     block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
     wanted = np.triu((partner[:, None] == block) & (shared_days >= MIN_RETURNS), k=1)
     first, second = np.nonzero(wanted)
-    correlation = [_correlate(matrix[i], matrix[peers]) for i, peers in enumerate(wanted)]
+    portions = np.array_split(np.arange(len(first)), len(first) // _PAIRS_AT_ONCE + 1)
+    correlation = [_correlate(matrix[first[pairs]], matrix[second[pairs]]) for pairs in portions]
     return pa.table(
         {
             "symbol_a": tile["symbol"].take(first),
@@ -170,9 +173,9 @@ def _correlate_tile(tile: pa.Table) -> pa.Table:
     )
 
 
-def _correlate(series: np.ndarray, peers: np.ndarray) -> np.ndarray:
-    """Pearson correlation of `series` with each row of `peers`; NaN where either is constant."""
-    shared = ~np.isnan(series) & ~np.isnan(peers)
+def _correlate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pearson correlation of two matrices row by row; NaN where either row is constant."""
+    shared = ~np.isnan(left) & ~np.isnan(right)
     first_shared = shared.argmax(axis=1)[:, None]
 
     def centred(values: np.ndarray) -> np.ndarray:
@@ -180,6 +183,6 @@ def _correlate(series: np.ndarray, peers: np.ndarray) -> np.ndarray:
         shifted = np.where(shared, values - np.take_along_axis(values, first_shared, axis=1), 0)
         return (shifted - shifted.mean(axis=1, where=shared, keepdims=True)) * shared
 
-    x, y = centred(np.broadcast_to(series, peers.shape)), centred(peers)
+    x, y = centred(left), centred(right)
     with np.errstate(invalid="ignore"):
         return np.clip((x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)), -1, 1)
