@@ -99,6 +99,11 @@ def rss_items(data_dir):
     return [pick(item, columns) for item in items(data_dir)]
 
 
+def news_unseen(data_dir):
+    columns = "news_id link feed_url run_ts response_id item_pos"
+    return [pick(item, columns) for item in first_copies(data_dir)]
+
+
 def news_ingest(data_dir, first_by="run_ts"):
     keywords = read_input(inputs.COMPANY_KEYWORDS, data_dir)
     for item in first_copies(data_dir, first_by):

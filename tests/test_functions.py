@@ -75,6 +75,7 @@ def test_worked_votes(spark):
 
 
 def test_prompt_template_and_sampling_are_the_callers_choice(spark):
-    readable = spark.createDataFrame([(1, None, "T")], "request_id int, company string, text string")
-    built = prompts(readable, "{text} on {company}: {answer}", {"temperature": 0})
-    assert values(built, "request_body") == ['{"prompt":"T on a company: {answer}","temperature":0}']
+    rows = spark.createDataFrame([(1, None, "T")], "request_id int, company string, text string")
+    built = prompts(rows, "{text} on {company}: {answer}", {"temperature": 0})
+    expected = '{"prompt":"T on a company: {answer}","temperature":0}'
+    assert values(built, "request_body") == [expected]

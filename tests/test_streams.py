@@ -108,7 +108,8 @@ def test_a_burst_grows_across_batches_up_to_a_gap_of_two_hours(spark, awkward_di
         ],
         lambda inbox: stream_news_bursts(spark, inbox, keywords, scene.table, scene.checkpoint),
     )
-    bursts = values(stores.news_bursts(spark, scene.table).read(), "first_at", "last_at", "articles")
+    stored = stores.news_bursts(spark, scene.table).read()
+    bursts = values(stored, "first_at", "last_at", "articles")
     assert bursts == [(at(), at(minutes=122), 4), (at(minutes=243), at(minutes=245), 3)]
 
 

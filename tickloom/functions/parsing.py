@@ -38,8 +38,8 @@ def json_string(value: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """The double of a variant that is a JSON number; null for every other kind of value."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """The double of a variant that is a finite JSON number; null for every other value."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_text(value: Column, if_absent: str) -> Column:

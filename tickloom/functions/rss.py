@@ -28,7 +28,10 @@ def parse_feed(body: Column) -> Column:
     # The parser goes by names alone and would take `<link xmlns="...">` for the item's link.
     own_fields = F.regexp_replace(body, f"(?s)({_NOT_MARKUP})|{_FIELD_IN_A_NAMESPACE}", "$1")
     document = F.when(body.rlike(r"xmlns\s*="), own_fields).otherwise(body)
-    return F.from_xml(F.when(~_has_unreported_fault(body), document), FEED_SCHEMA, _KEEP_SPACES)
+    # Setting CDATA and comments aside is slow, so it is done only to confirm a suspicion.
+    markup = F.regexp_replace(body, f"(?s){_NOT_MARKUP}", "")
+    is_faulty = _shows_unreported_fault(body) & _shows_unreported_fault(markup)
+    return F.from_xml(F.when(~is_faulty, document), FEED_SCHEMA, _KEEP_SPACES)
 
 
 def items_of(feed: Column) -> Column:
@@ -48,9 +51,8 @@ def is_malformed(item: Column) -> Column:
     return lacks_a_field | (F.coalesce(item["link"], F.lit("")) == "")
 
 
-def _has_unreported_fault(body: Column) -> Column:
+def _shows_unreported_fault(markup: Column) -> Column:
     """The two faults that the parser lets pass: content after the root and undeclared prefixes."""
-    markup = F.regexp_replace(body, f"(?s){_NOT_MARKUP}", "")
     used = F.regexp_extract_all(markup, F.lit(r"<(?!xml:)([\w.-]++):"), 1)
     declared = F.regexp_extract_all(markup, F.lit(r"xmlns:([\w.-]+)\s*="), 1)
     return (F.array_size(F.array_except(used, declared)) > 0) | markup.rlike(r"</rss\s*>\s*\S")

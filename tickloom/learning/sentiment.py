@@ -85,4 +85,4 @@ def _vote_features(panel: Panel) -> Column:
         for label in LABELS:
             voted = result["label"].eqNullSafe(label).cast("double")
             features += [voted, voted * score]
-    return F.array(*features).cast("array<double>")
+    return F.array(*features)

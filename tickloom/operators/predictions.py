@@ -61,8 +61,8 @@ Panel = Sequence[Classifier]
 def panel_of(classifiers: DataFrame) -> Panel:
     """The classifiers in voting order."""
     rows = classifiers.take(MAX_CLASSIFIERS + 1)
-    if len(rows) > MAX_CLASSIFIERS:
-        raise ValueError(f"A panel has at most {MAX_CLASSIFIERS} classifiers")
+    if not 1 <= len(rows) <= MAX_CLASSIFIERS:
+        raise ValueError(f"A panel has from 1 to {MAX_CLASSIFIERS} classifiers")
     return sorted(map(Classifier.from_row, rows), key=lambda model: (model.order, model.name))
 
 
@@ -90,30 +90,25 @@ def decode(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         F.when(single["label"].isNotNull(), F.array(single)),
         F.array(),
     )
-
-    def ranked(prediction: Column, position: Column) -> Column:
-        return F.struct(
-            json_number(prediction["score"]).alias("score"),
-            (-position).alias("earliness"),
-            json_string(prediction["label"]).alias("label"),
-        )
-
-    top = F.array_max("ranked")
+    listed = with_costly_columns(parsed, predictions=predictions)
+    scored = with_costly_columns(listed, scores=F.transform("predictions.score", json_number))
+    best = F.array_max("scores")
+    top = F.get("predictions", F.array_position("scores", best).cast("int") - 1)
     error = (
         F.when(~answered, CALL_FAILED)
         .when(F.col("answer").isNull(), INVALID_JSON)
-        .when(F.array_size("ranked") == 0, UNEXPECTED_STRUCTURE)
-        .when(F.array_min("ranked")["score"].isNull() | top["label"].isNull(), BAD_PREDICTION)
+        .when(F.array_size("scores") == 0, UNEXPECTED_STRUCTURE)
+        .when(F.exists("scores", F.isnull) | F.isnull("top_label"), BAD_PREDICTION)
     )
-    ranks = with_costly_columns(parsed, ranked=F.transform(predictions, ranked))
+    judged = scored.withColumn("top_label", json_string(top["label"])).withColumn("error", error)
     succeeded = F.col("error").isNull()
-    return ranks.withColumn("error", error).select(
+    return judged.select(
         "response_id",
         "request_id",
         "model_name",
         *carry,
-        F.when(succeeded, top["label"]).alias("raw_label"),
-        F.when(succeeded, top["score"]).alias("raw_score"),
+        F.when(succeeded, F.col("top_label")).alias("raw_label"),
+        F.when(succeeded, best).alias("raw_score"),
         "error",
         F.when(F.col("error") == UNEXPECTED_STRUCTURE, F.col("body")).alias("raw_response"),
     )
@@ -131,26 +126,17 @@ def scored_inputs(landed: DataFrame) -> DataFrame:
     )
 
 
-def latest_answers(panel: Panel) -> list[Column]:
-    """Aggregates over `decode`d rows: each classifier's newest answer, for `results_of`.
-
-    They hold one answer per classifier, however many a request has received.
-    """
-    answer = F.struct("raw_label", "raw_score", "error", "raw_response")
-    return [
-        F.max_by(answer, F.when(F.col("model_name") == model.name, F.col("response_id"))).alias(
-            _answer_column(place)
-        )
-        for place, model in enumerate(panel)
-    ]
-
-
-def results_of(panel: Panel) -> Column:
-    """From the `latest_answers`, an array of one result per classifier, in voting order."""
-    results = [_result(model, F.col(_answer_column(place))) for place, model in enumerate(panel)]
-    return F.array(*results).cast(
-        "array<struct<model_name: string, model_ord: bigint, model_id: string, status: string, "
-        "label: string, score: double, confidence: string, error: string, raw_response: string>>"
+def label_audit(responses: DataFrame, panel: Panel) -> DataFrame:
+    """Every top label that each classifier has given, what it becomes, and how often it came."""
+    raw_label = F.col("raw_label")
+    label = [F.when(F.col("model_name") == m.name, m.standard_label(raw_label)) for m in panel]
+    return (
+        decode(responses)
+        .groupBy("model_name", "raw_label")
+        .agg(F.count_distinct("response_id").alias("answers"))
+        .withColumn("label", F.coalesce(*label))
+        .dropna(subset="label")
+        .withColumn("is_standard", F.col("label").isin(*LABELS))
     )
 
 
@@ -165,9 +151,9 @@ def with_results(requests: DataFrame, responses: DataFrame, panel: Panel) -> Dat
     return (
         asked.unionByName(decode(responses), allowMissingColumns=True)
         .groupBy("request_id")
-        .agg(*[F.max(name).alias(name) for name in ["_asked", *details]], *latest_answers(panel))
+        .agg(*[F.max(name).alias(name) for name in ["_asked", *details]], _latest_answers(panel))
         .where("_asked")
-        .select(*requests.columns, results_of(panel).alias("results"))
+        .select(*requests.columns, _results(panel).alias("results"))
     )
 
 
@@ -176,21 +162,39 @@ def result_rows(ballots: DataFrame, *carry: Column | str) -> DataFrame:
     return ballots.select(*carry, F.inline("results"))
 
 
-def _answer_column(place: int) -> str:
-    return f"_answer_{place}"
+def _latest_answers(panel: Panel) -> Column:
+    """Aggregate: each classifier's newest answer, however many a request has received."""
+    answer = F.struct("raw_label", "raw_score", "error", "raw_response")
+    newest = [
+        F.max_by(answer, F.when(F.col("model_name") == model.name, F.col("response_id")))
+        for model in panel
+    ]
+    return F.array(*newest).alias("_answers")
 
 
-def _result(model: Classifier, answer: Column) -> Column:
-    """The fields of a result, in the order in which `results_of` names them."""
-    score = answer["raw_score"]
-    return F.struct(
-        F.lit(model.name),
-        F.lit(model.order),
-        F.lit(model.model_id),
-        F.when(score.isNull(), "failed").otherwise("success"),
-        model.standard_label(answer["raw_label"]),
-        four_places(score),
-        confidence_band(score),
-        F.when(answer.isNull(), NO_RESPONSE).otherwise(answer["error"]),
-        answer["raw_response"],
-    )
+def _results(panel: Panel) -> Column:
+    """The `_latest_answers` in standard form; a classifier without any answer has failed."""
+    seats = [
+        F.struct(
+            F.lit(model.name),
+            F.lit(model.order),
+            F.lit(model.model_id),
+            model.standard_label(F.col("_answers")[place]["raw_label"]),
+        )
+        for place, model in enumerate(panel)
+    ]
+    seat_type = "struct<model_name: string, model_ord: bigint, model_id: string, label: string>"
+
+    def result(seat: Column, answer: Column) -> Column:
+        score = answer["raw_score"]
+        return F.struct(
+            *[seat[name].alias(name) for name in ("model_name", "model_ord", "model_id")],
+            F.when(score.isNull(), "failed").otherwise("success").alias("status"),
+            seat["label"].alias("label"),
+            four_places(score).alias("score"),
+            confidence_band(score).alias("confidence"),
+            F.when(answer.isNull(), NO_RESPONSE).otherwise(answer["error"]).alias("error"),
+            answer["raw_response"].alias("raw_response"),
+        )
+
+    return F.zip_with(F.array(*seats).cast(f"array<{seat_type}>"), "_answers", result)

@@ -19,6 +19,14 @@ def rss_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_items(responses).select(*origin, *fields, "item_state")
 
 
+def news_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview an ingest without writing: the links it would add, and where each first appeared."""
+    data = DataFolder(spark, data_dir)
+    links = data.feed_items().select("link", "feed_url", *feeds.POLLING_ORDER, "item_state")
+    unseen = feeds.unseen_items(links, data.read(NEWS_REGISTRY))
+    return unseen.select("news_id", "link", "feed_url", "run_ts", "response_id", "item_pos")
+
+
 def news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag, archive and register the articles that a copy of the registry lacks."""
     out = work_folder(spark, "news")

@@ -43,6 +43,12 @@ def prediction_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.decode(answers).distinct()
 
 
+def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the label maps: every label each classifier gave, and what it is standardised to."""
+    data = DataFolder(spark, data_dir)
+    return predictions.label_audit(data.read_to_parse(MODEL_RESPONSES), data.panel)
+
+
 def model_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per request and classifier: standard label, four-place score and band."""
     ballots = DataFolder(spark, data_dir).ballots()

@@ -101,8 +101,8 @@ class Table:
         self._versions.create_text(f"v{version}", json.dumps(list(folders), indent=0))
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Let Spark merge small partitions and split large ones before they become files."""
-        return rows.hint("rebalance", *self.partition_by)
+        """Gather each partition's rows into few files, while still splitting a large one."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _leaves(self, batch: str) -> list[str]:
         return self._root.glob("/".join([batch, *[f"{name}=*" for name in self.partition_by]]))
