@@ -86,6 +86,7 @@ def tags(text, keywords):
         entry
         for entry in keywords
         if entry["keyword"]
+        and entry["keyword"].lower() in text.lower()
         and re.search(rf"(?<!\w){re.escape(entry['keyword'].lower())}(?!\w)", text.lower())
     ]
     return {
@@ -291,6 +292,16 @@ def llm_sentiment(data_dir):
         }
 
 
+def llm_report_export(data_dir):
+    for reply in llm_sentiment(data_dir):
+        metrics = {"length": reply["text_length"], "snippet": reply["text_snippet"]}
+        data = pick(reply, "company llm_output") | {"text_metrics": metrics}
+        yield pick(reply, "request_id status_code status analysed_at") | {
+            "data": None if reply["error"] else data,
+            "errors": [reply["error"]] if reply["error"] else None,
+        }
+
+
 def feed_to_sentiment(data_dir):
     keywords = read_input(inputs.COMPANY_KEYWORDS, data_dir)
     names = {(entry["keyword"].lower(), entry["symbol"]) for entry in keywords}

@@ -50,6 +50,7 @@ JOBS = (
     sentiment.score_requests,
     sentiment.export_replies,
     sentiment.answer_with_language_model,
+    sentiment.export_generated_replies,
     sentiment.request_missing_sentiment,
     chains.ingest_and_score,
     research_queries.company_daily_panel,
@@ -123,6 +124,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"type": _concurrency, "metavar": "TASKSxTHREADS"}
     elif parameter.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
+    elif parameter.annotation == Sequence[str]:
+        reading = {"nargs": "+"}
     elif parameter.annotation in plain_types:
         reading = {"type": plain_types[parameter.annotation]}
     else:

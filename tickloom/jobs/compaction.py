@@ -56,24 +56,25 @@ def compact_archive(spark: SparkSession, archive: str, file_bytes: int = FILE_BY
     """Compact the news archive, and report on each day's articles and files."""
     table = stores.news_archive(spark, archive)
     day = table.partition_by
-    files_before = table.scan().groupBy(*day).agg(_file_count().alias("files_before"))
+    files = F.count_distinct("file")
+    files_before = _with_file(table).groupBy(*day).agg(files.alias("files_before"))
     compact(table, file_bytes)
     return (
-        table.scan()
+        _with_file(table)
         .groupBy(*day)
         .agg(
             F.count("*").alias("articles"),
             F.count_distinct("news_id").alias("distinct_ids"),
             F.sum(F.length("title") + F.length("description")).alias("text_chars"),
-            _file_count().alias("files_after"),
+            files.alias("files_after"),
         )
         .join(files_before, day)
         .select(*day, "articles", "distinct_ids", "text_chars", "files_before", "files_after")
     )
 
 
-def _file_count() -> Column:
-    return F.count_distinct("_metadata.file_path")
+def _with_file(table: Table) -> DataFrame:
+    return table.read().withColumn("file", F.input_file_name())
 
 
 def _partition_name(table: Table) -> Column:

@@ -1,8 +1,11 @@
 """Jobs that answer sentiment requests from landed pages and model answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.markup import CONTAINERS
 from tickloom.functions.times import utc_month
 from tickloom.operators import companies, generation, pages, replies
 from tickloom.operators.predictions import panel_of
@@ -11,16 +14,6 @@ from tickloom.sources import inputs, stores
 from tickloom.sources.calls import land
 from tickloom.sources.folders import Folder
 
-DOCUMENT_SCHEMA = """
-    request_id bigint, status_code int, error string, url string, company string,
-    analysed_at timestamp, text_length int, text_snippet string,
-    analysis array<struct<
-        model_name: string, status: string, label: string, score: double, confidence: string,
-        error: string
-    >>,
-    final_sentiment struct<final_label: string, final_score: double, final_confidence: string>,
-    confidence_interpretation array<struct<band: string, meaning: string>>
-"""
 _DOCUMENT_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -28,13 +21,34 @@ _DOCUMENT_FORMAT = {
 }
 
 
+def read_texts(
+    spark: SparkSession, downloads: str, containers: Sequence[str] = CONTAINERS
+) -> DataFrame:
+    """The main text of every landed page."""
+    landed = inputs.spread(inputs.PAGE_RESPONSES.read(spark, downloads))
+    return pages.extract_texts(landed, containers)
+
+
+def read_articles(
+    spark: SparkSession, requests: str, downloads: str, containers: Sequence[str] = CONTAINERS
+) -> DataFrame:
+    """The distinct requests whose page was fetched, each with the page's `text`."""
+    asked = pages.distinct_requests(inputs.ARTICLE_REQUESTS.read(spark, requests))
+    return pages.readable_requests(asked, read_texts(spark, downloads, containers))
+
+
 def read_replies(
-    spark: SparkSession, requests: str, downloads: str, answers: str, classifiers: str
+    spark: SparkSession,
+    requests: str,
+    downloads: str,
+    answers: str,
+    classifiers: str,
+    containers: Sequence[str] = CONTAINERS,
 ) -> DataFrame:
     """The full reply to every request, without storing anything."""
     return replies.ensemble_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        _read_texts(spark, downloads),
+        read_texts(spark, downloads, containers),
         inputs.spread(inputs.MODEL_RESPONSES.read(spark, answers)),
         panel_of(inputs.CLASSIFIERS.read(spark, classifiers)),
     )
@@ -47,34 +61,57 @@ def score_requests(
     answers: str,
     classifiers: str,
     verdicts: str,
+    containers: Sequence[str] = CONTAINERS,
 ) -> DataFrame:
     """Let the classifiers vote on every valid request, store the verdicts, and report on all."""
-    scored = materialize(read_replies(spark, requests, downloads, answers, classifiers))
+    scored = materialize(read_replies(spark, requests, downloads, answers, classifiers, containers))
     items = replies.stored_items(scored).withColumn("month", utc_month("analysed_at"))
-    stores.sentiment(spark, verdicts).upsert(items)
+    stores.sentiment(spark, verdicts).upsert(items, precedence=["request_id"])
     return replies.summaries(scored)
 
 
 def export_replies(
-    spark: SparkSession, requests: str, downloads: str, answers: str, classifiers: str, export: str
+    spark: SparkSession,
+    requests: str,
+    downloads: str,
+    answers: str,
+    classifiers: str,
+    export: str,
+    containers: Sequence[str] = CONTAINERS,
 ) -> DataFrame:
     """Write one JSON document per request into the new folder `export`, and read them back."""
-    documents = replies.documents(read_replies(spark, requests, downloads, answers, classifiers))
-    documents.write.options(**_DOCUMENT_FORMAT).json(export)
-    return spark.read.schema(DOCUMENT_SCHEMA).options(**_DOCUMENT_FORMAT).json(export)
+    scored = read_replies(spark, requests, downloads, answers, classifiers, containers)
+    return _export(replies.documents(scored), export, replies.DOCUMENT_SCHEMA)
 
 
 def answer_with_language_model(
-    spark: SparkSession, requests: str, downloads: str, answers: str
+    spark: SparkSession,
+    requests: str,
+    downloads: str,
+    answers: str,
+    containers: Sequence[str] = CONTAINERS,
 ) -> DataFrame:
     """Reply to every request with the language model's landed text, or with an error."""
     return generation.generated_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        _read_texts(spark, downloads),
+        read_texts(spark, downloads, containers),
         inputs.LLM_RESPONSES.read(spark, answers),
     )
 
 
+def export_generated_replies(
+    spark: SparkSession,
+    requests: str,
+    downloads: str,
+    answers: str,
+    export: str,
+    containers: Sequence[str] = CONTAINERS,
+) -> DataFrame:
+    """Write the language model's replies as JSON into the new folder `export`; read them back."""
+    answered = answer_with_language_model(spark, requests, downloads, answers, containers)
+    return _export(generation.documents(answered), export, generation.DOCUMENT_SCHEMA)
+
+
 def request_missing_sentiment(
     spark: SparkSession, articles: str, keywords: str, requests: str, log: str
 ) -> DataFrame:
@@ -94,5 +131,6 @@ def request_missing_sentiment(
     return land(missing.withColumn("requested_at", F.current_timestamp()), log, "request_id")
 
 
-def _read_texts(spark: SparkSession, downloads: str) -> DataFrame:
-    return pages.extract_texts(inputs.spread(inputs.PAGE_RESPONSES.read(spark, downloads)))
+def _export(documents: DataFrame, folder: str, schema: str) -> DataFrame:
+    documents.write.options(**_DOCUMENT_FORMAT).json(folder)
+    return documents.sparkSession.read.schema(schema).options(**_DOCUMENT_FORMAT).json(folder)

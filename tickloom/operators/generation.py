@@ -28,6 +28,13 @@ SNIPPET_LENGTH = 120
 
 ANSWER_BODY = "struct<generation: variant>"
 OPINION = "struct<sentiment: variant, confidence: variant, confidence_score: variant>"
+DOCUMENT_SCHEMA = """
+    request_id bigint, status_code int, status string, analysed_at timestamp,
+    data struct<
+        company: string, text_metrics: struct<length: int, snippet: string>, llm_output: string
+    >,
+    errors array<string>
+"""
 
 
 def prompts(
@@ -81,6 +88,21 @@ def generated_replies(requests: DataFrame, texts: DataFrame, responses: DataFram
     )
 
 
+def documents(replies: DataFrame) -> DataFrame:
+    """The `generated_replies` as nested documents, each with either `data` or `errors`."""
+    metrics = F.struct(F.col("text_length").alias("length"), F.col("text_snippet").alias("snippet"))
+    data = F.struct("company", metrics.alias("text_metrics"), "llm_output")
+    succeeded = F.col("error").isNull()
+    return replies.select(
+        "request_id",
+        "status_code",
+        "status",
+        "analysed_at",
+        F.when(succeeded, data).alias("data"),
+        F.when(~succeeded, F.array("error")).alias("errors"),
+    )
+
+
 def answer_labels(responses: DataFrame) -> DataFrame:
     """The `label` and `confidence` in the first JSON object of each request's newest answer."""
     written = _with_answer(responses).withColumn("text", json_string(F.col("answer.generation")))

@@ -1,11 +1,14 @@
 """A folder of inputs, and the frames that many queries derive from it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import companies, feeds, history, pages, polls, predictions, voting
+from tickloom.functions.markup import CONTAINERS
+from tickloom.jobs.sentiment import read_texts
+from tickloom.operators import companies, feeds, history, polls, predictions, voting
 from tickloom.sources import inputs
 from tickloom.sources.inputs import Input
 
@@ -43,7 +46,7 @@ class DataFolder:
         """One price per symbol and date."""
         return history.daily_prices(self.read_to_parse(inputs.HISTORY_RESPONSES))
 
-    def polls(self) -> DataFrame:
+    def poll_outcomes(self) -> DataFrame:
         """The outcome of every quote poll."""
         return polls.poll_outcomes(self.read_to_parse(inputs.QUOTE_RESPONSES))
 
@@ -55,9 +58,9 @@ class DataFolder:
         """The registered articles."""
         return self.read_to_parse(inputs.NEWS_REGISTRY)
 
-    def page_texts(self) -> DataFrame:
+    def page_texts(self, containers: Sequence[str] = CONTAINERS) -> DataFrame:
         """The main text of every downloaded page."""
-        return pages.extract_texts(self.read_to_parse(inputs.PAGE_RESPONSES))
+        return read_texts(self.spark, inputs.PAGE_RESPONSES.path_in(self.path), containers)
 
     def ballots(self) -> DataFrame:
         """Every distinct request with its classifiers' results."""

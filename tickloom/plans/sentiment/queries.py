@@ -1,7 +1,10 @@
 """Queries on sentiment requests, their pages and the models' answers."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.markup import CONTAINERS
 from tickloom.jobs import fetching
 from tickloom.jobs import sentiment as jobs
 from tickloom.learning import sentiment as learning
@@ -27,9 +30,12 @@ def article_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.replay_pages(spark, *recorded, f"{out}/log", f"{out}/requests")
 
 
-def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, from its article container or else its title."""
-    return pages.latest_per_url(DataFolder(spark, data_dir).page_texts(), "text_source", "text")
+def article_text(
+    spark: SparkSession, data_dir: str, containers: Sequence[str] = CONTAINERS
+) -> DataFrame:
+    """The main text of every page, from the first of `containers` it has or else its title."""
+    texts = DataFolder(spark, data_dir).page_texts(containers)
+    return pages.latest_per_url(texts, "text_source", "text")
 
 
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +97,15 @@ def sentiment_rescore_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.rescore_queue(replies.answered(scored))
 
 
-def llm_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def llm_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    template: str = generation.PROMPT_TEMPLATE,
+    sampling: Mapping[str, float] = generation.SAMPLING,
+) -> DataFrame:
     """The language model's prompt and request body for every article that could be fetched."""
     landed = DataFolder(spark, data_dir).locate(ARTICLE_REQUESTS, PAGE_RESPONSES)
-    return generation.prompts(fetching.read_articles(spark, *landed))
+    return generation.prompts(jobs.read_articles(spark, *landed), template, sampling)
 
 
 def llm_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +114,12 @@ def llm_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_with_language_model(spark, *landed)
 
 
+def llm_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one nested JSON reply per request, with the language model's text or the error."""
+    landed = DataFolder(spark, data_dir).locate(ARTICLE_REQUESTS, PAGE_RESPONSES, LLM_RESPONSES)
+    return jobs.export_generated_replies(spark, *landed, work_folder(spark, "generated-replies"))
+
+
 def llm_answer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and confidence that the language model's free-text answers state."""
     return generation.answer_labels(DataFolder(spark, data_dir).read_to_parse(LLM_RESPONSES))

@@ -143,7 +143,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, precedence: Sequence[Column | str] = ()) -> bool:
         """Store those of `rows` that are new or differ from the stored ones; say if any were.
 
-        With `precedence`, a stored row is kept unless the new one ranks higher by it.
+        With `precedence`, a stored row that ranks higher by it than the new one is kept.
         """
         if not self.folders():
             return self.append(rows)
@@ -152,10 +152,11 @@ class KeyedTable(Table):
         for name in self.partition_by:
             first, last = rows.agg(F.min(name), F.max(name)).first()
             stored = stored.where(F.col(name).between(first, last))
-        state = F.struct(*(precedence or self._comparable_values()))
-        compared = rows.join(stored.select(*self.key, state.alias("_stored")), self.key, "left")
-        wins = state > F.col("_stored") if precedence else state != F.col("_stored")
-        return self.append(compared.where(F.col("_stored").isNull() | wins))
+        values, rank = F.struct(*self._comparable_values()), F.struct(*precedence)
+        stored = stored.select(*self.key, values.alias("_values"), rank.alias("_rank"))
+        replaces = (values != F.col("_values")) & (rank >= F.col("_rank"))
+        compared = rows.join(stored, self.key, "left")
+        return self.append(compared.where(F.col("_values").isNull() | replaces))
 
     def _comparable_values(self) -> list[Column]:
         return [

@@ -43,7 +43,10 @@ def stream_hourly_bars(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Maintain hourly NSE bars from landed quotes; a late quote corrects the bar it belongs to."""
+    """Maintain hourly NSE bars from landed quotes; a late quote corrects the bar it belongs to.
+
+    Each batch holds only the bars that changed, and these replace the stored ones of their key.
+    """
     table = stores.hourly_bars(spark, bars)
     changed = (
         nse_prices(inputs.QUOTE_STORE.stream(spark, quotes, files_per_batch))
