@@ -32,20 +32,32 @@ def setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def no_broadcasts(setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tagging, "DICTIONARY_BROADCAST_BYTES", 0)
+
+
 def plan_of(frame, capsys):
     frame.explain()
     return capsys.readouterr().out
 
 
-def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.enabled", False)
+def assert_evenly_spread(frame, rows):
+    tasks = Counter(values(frame.withColumn("task", F.spark_partition_id()), "task"))
+    fair_share = rows / int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks.total() == rows
+    assert max(tasks.values()) < 1.2 * fair_share
+
+
+def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcasts):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
     lookup = spark.range(20_000).selectExpr("id AS k", "id + 1 AS found")
     joined = skew.salted_join(rows, lookup, "k", "id", "left")
     assert values(joined, "id", "found") == values(rows.join(lookup, "k", "left"), "id", "found")
-    tasks = Counter(values(joined.select(F.spark_partition_id().alias("task"), "found"), "task"))
-    assert max(tasks.values()) < 1.2 * min(tasks.values())
+    assert_evenly_spread(joined, rows=30_000)
 
 
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
@@ -118,15 +130,16 @@ def test_trend_averages_carry_across_arrow_batches(spark, awkward_dir, setting):
     assert_same_rows(rows_of(signals), brute_force.by_sql("price_trend_signals", awkward_dir))
 
 
-def test_a_hot_phrase_is_split_when_the_dictionary_is_too_big_to_broadcast(spark, setting, capsys):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+def test_a_hot_phrase_is_spread_when_the_dictionary_is_too_big(spark, no_broadcasts):
     articles = spark.range(20_000).selectExpr("id AS news_id", "'k0' AS title", "'' AS description")
     keywords = spark.range(100).selectExpr("concat('k', id) AS keyword", "string(id) AS symbol")
-    hits = tagging.keyword_hits(articles, keywords)
-    assert len(hits.collect()) == 20_000
-    assert "skew=true" in plan_of(hits, capsys)
+    assert_evenly_spread(tagging.keyword_hits(articles, keywords), rows=20_000)
+
+
+@pytest.mark.parametrize("name", ["sentiment_backlog", "company_co_mentions"])
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, no_broadcasts, name):
+    rows = rows_of(QUERIES[name](spark, awkward_dir))
+    assert_same_rows(rows, brute_force.by_sql(name, awkward_dir))
 
 
 @pytest.mark.parametrize(

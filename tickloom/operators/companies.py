@@ -16,7 +16,9 @@ REQUEST_ORDER = ("requested_at", "request_id")
 
 def daily_sentiment(verdicts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Each ticker's daily balance of good and bad news, an article counting once a day."""
-    decided = verdicts.where(has_url() & F.col("final_label").isin(*LABELS))
+    decided = verdicts.where(has_url() & F.col("final_label").isin(*LABELS)).select(
+        "url", "company", "final_label", *REQUEST_ORDER
+    )
     opinions = with_named_symbol(decided, keywords).select(
         ticker("symbol").alias("ticker"),
         utc_date("requested_at").alias("news_date"),
@@ -42,7 +44,7 @@ def backlog(articles: DataFrame, keywords: DataFrame, requests: DataFrame) -> Da
     """
     hits = keyword_hits(articles, keywords.dropna(subset="symbol"), ["link"])
     tags = keep_first(hits, ["news_id", "symbol"], [-F.length("keyword"), "keyword"])
-    covered = with_named_symbol(requests, keywords).select("url", "symbol").distinct()
+    covered = _named_requests(requests, keywords).select("url", "symbol").distinct()
     return (
         tags.withColumnsRenamed({"link": "url", "keyword": "company"})
         .join(covered, ["url", "symbol"], "left_anti")
@@ -57,8 +59,7 @@ def tag_verdicts(
     tags = articles.select(
         "news_id", "link", "retrieved_at", F.explode("related_companies").alias("symbol")
     ).dropna(subset="symbol")
-    named = with_named_symbol(requests, keywords)
-    asked = named.selectExpr("url AS link", "symbol", *REQUEST_ORDER)
+    asked = _named_requests(requests, keywords).selectExpr("url AS link", "symbol", *REQUEST_ORDER)
     outcomes = keep_last(asked, ["link", "symbol"], REQUEST_ORDER).join(replies, "request_id")
     stage = (
         F.when(F.col("request_id").isNull(), "not_requested")
@@ -75,3 +76,7 @@ def tag_verdicts(
         "final_label",
         "final_score",
     )
+
+
+def _named_requests(requests: DataFrame, keywords: DataFrame) -> DataFrame:
+    return with_named_symbol(requests.select("url", "company", *REQUEST_ORDER).distinct(), keywords)

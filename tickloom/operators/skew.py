@@ -26,7 +26,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to `lookup`, which has one row per `key`, spreading hot keys over many tasks.
+    """Join `rows` to `lookup`, which has few rows per `key`, spreading hot keys over many tasks.
 
     Rows are salted by `spread_by`, and a lookup row is copied only to the salts that its key
     really uses, so rare keys cost nothing extra. Spark's adaptive skew handling does not cover

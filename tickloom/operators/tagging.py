@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import WORD_CHARACTERS, words
+from tickloom.operators.skew import salted_join
 from tickloom.session import materialize
 
 # The table of opening pieces is broadcast. Hashing bounds it to this many rows; a collision
 # only adds a phrase that the join then drops.
 OPENER_SLOTS = 1 << 19
+# The dictionary itself is broadcast up to this measured size.
+DICTIONARY_BROADCAST_BYTES = 64 << 20
 
+_BYTES_PER_ENTRY = 64
 _PIECE = f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]"
 
 
@@ -29,7 +33,8 @@ def keyword_hits(articles: DataFrame, keywords: DataFrame, carry: Sequence[str]
     """
     dictionary = keywords.where(F.col("keyword") != "").withColumn("phrase", F.lower("keyword"))
     offered = _offered_phrases(articles, _openers(dictionary), ["news_id", *carry])
-    return offered.join(dictionary, "phrase").select("news_id", *carry, "keyword", "symbol")
+    hits = _look_up(offered, dictionary, "phrase", "news_id")
+    return hits.select("news_id", *carry, "keyword", "symbol")
 
 
 def mentions(articles: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -108,7 +113,15 @@ def with_named_symbol(requests: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     names = keywords.dropna(subset="symbol").select(F.lower("keyword").alias("_name"), "symbol")
     named = requests.withColumn("_name", F.lower(F.trim("company")))
-    return named.join(names, "_name").drop("_name")
+    return _look_up(named, names, "_name", "request_id").drop("_name")
+
+
+def _look_up(rows: DataFrame, dictionary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join to the dictionary by broadcast, or if it is too big, with the hot keywords salted."""
+    entry_bytes = F.octet_length(F.concat_ws("", *dictionary.columns)) + _BYTES_PER_ENTRY
+    if (dictionary.agg(F.sum(entry_bytes)).first()[0] or 0) <= DICTIONARY_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dictionary), key)
+    return salted_join(materialize(rows), dictionary, key, spread_by)
 
 
 def _pieces(text: Column | str) -> Column:
