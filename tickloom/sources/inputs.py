@@ -21,8 +21,8 @@ class Input:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of the file or folder `path`."""
-        return spark.read.schema(self.schema).parquet(path)
+        """The rows of the file `path`, or of all files under it. Folder names carry no columns."""
+        return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
