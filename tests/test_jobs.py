@@ -104,6 +104,10 @@ def test_items_after_a_malformed_one_can_be_kept(spark, keywords, news_tables, t
     assert values(report, "articles", "files_before", "files_after") == [(2, 2, 1)]
 
 
+def test_compacting_an_empty_archive_reports_no_days(spark, tmp_path):
+    assert compaction.compact_archive(spark, tmp_path).isEmpty()
+
+
 def test_an_unreadable_registry_fails_the_ingest(spark, keywords, news_tables, tmp_path):
     source = write_input(inputs.NEWS_REGISTRY, tmp_path / "old.parquet", [article("a")])
     news.import_registry(spark, source, news_tables[0])
@@ -115,12 +119,15 @@ def test_an_unreadable_registry_fails_the_ingest(spark, keywords, news_tables, t
     assert not Path(news_tables[1]).exists()
 
 
-def test_retagging_changes_only_the_tags(spark, keywords, tmp_path):
+def test_retagging_changes_only_the_tags_and_outlasts_an_import(spark, keywords, tmp_path):
     source = write_input(inputs.NEWS_REGISTRY, tmp_path / "old.parquet", [article("a", "C++")])
     news.import_registry(spark, source, f"{tmp_path}/registry")
     for _ in range(2):
         registry = news.retag_news(spark, keywords, f"{tmp_path}/registry")
         assert values(registry, "link", "title", "matched_keywords") == [("a", "C++", ["c++"])]
+    files = files_under(tmp_path)
+    news.import_registry(spark, source, f"{tmp_path}/registry")
+    assert files_under(tmp_path) == files
 
 
 def test_the_backlog_is_empty_once_it_has_been_requested(spark, awkward_dir, tmp_path):

@@ -86,6 +86,15 @@ def test_a_late_quote_corrects_its_bar(spark, scene):
     assert values(bars, "quotes", "open_price", "close_price") == [(1, 1, 1), (1, 9, 9), (2, 7, 5)]
 
 
+def test_closed_bars_leave_the_state_but_not_the_table(spark, scene):
+    scene.deliver(inputs.QUOTE_STORE, quote(30, "5"), quote(90_000, "1"))
+    inbox = scene.inbox(inputs.QUOTE_STORE)
+    stream = stream_hourly_bars(spark, inbox, scene.table, scene.checkpoint, close_after="7 days")
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert values(stores.hourly_bars(spark, scene.table).read(), "close_price") == [1, 5]
+
+
 def test_alerts_remember_prices_across_restarts_and_fire_once(spark, scene):
     run_deliveries(
         scene,

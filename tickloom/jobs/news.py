@@ -87,9 +87,10 @@ def ingest_news(
 
 
 def import_registry(spark: SparkSession, source: str, registry: str) -> None:
-    """Register articles kept as plain Parquet, with their tags if they have any."""
+    """Register articles kept as plain Parquet, with any tags; known ones stay as they are."""
     table = stores.news_registry(spark, registry)
-    table.upsert(spark.read.schema(table.schema).parquet(source))
+    articles = spark.read.schema(table.schema).parquet(source)
+    table.append(articles.join(table.scan(), "news_id", "left_anti"))
 
 
 def retag_news(

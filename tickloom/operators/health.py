@@ -1,4 +1,4 @@
-"""How well the outside services are doing, judged by the logs of the calls made to them."""
+"""How well the outside services are doing, going by the logs of the calls made to them."""
 
 from collections.abc import Iterable
 from functools import reduce

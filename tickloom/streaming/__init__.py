@@ -1,5 +1,5 @@
 """Streams that keep tables current as files land.
 
 Each job returns its running query and resumes from its checkpoint when started again. None sets
-a watermark: answers arrive days late, and dropping one would leave a table wrong for good.
+a watermark by default: rows arrive days late, and dropping one would leave a table wrong for good.
 """

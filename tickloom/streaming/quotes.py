@@ -40,17 +40,23 @@ def stream_hourly_bars(
     quotes: str,
     bars: str,
     checkpoint: str,
+    close_after: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain hourly NSE bars from landed quotes; a late quote corrects the bar it belongs to.
 
     Each batch holds only the bars that changed, and these replace the stored ones of their key.
+    Bars stay open for good unless `close_after`, such as '7 days', is given. Then a bar that far
+    behind the newest one leaves the state, and later quotes for it are ignored.
     """
     table = stores.hourly_bars(spark, bars)
+    landed = nse_prices(inputs.QUOTE_STORE.stream(spark, quotes, files_per_batch))
+    prices = landed.withColumn("hour_start", utc_hour("quote_ts"))
+    if close_after:
+        prices = prices.withWatermark("hour_start", close_after)
     changed = (
-        nse_prices(inputs.QUOTE_STORE.stream(spark, quotes, files_per_batch))
-        .groupBy("symbol", utc_hour("quote_ts").alias("hour_start"))
+        prices.groupBy("symbol", "hour_start")
         .agg(*bar_measures())
         .withColumn("month", utc_month("hour_start"))
     )
