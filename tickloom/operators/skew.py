@@ -40,12 +40,17 @@ def salted_join(
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, lookup_rows: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    lookup_rows: int,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join to a narrow `lookup` of counted size: broadcast if it is small, else salted."""
+    """Join to a narrow `lookup` of counted size: broadcast if it is small, else salted."""
     if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key)
-    return salted_join(rows, lookup, key, spread_by)
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
 
 
 def _keep(
