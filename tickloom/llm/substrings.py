@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from tickloom.llm import recompression
 from tickloom.llm.batches import expand_ranges, offsets_of, run_starts, text_slices
-from tickloom.llm.documents import document_id, keyed_rows, with_new_text
+from tickloom.llm.documents import document_id, document_key, keyed_rows, whole_text, with_new_text
 
 WINDOW = 35
 ROUNDS = 4
@@ -46,54 +46,63 @@ def substring_report(documents: DataFrame, window: int = WINDOW, rounds: int = R
     A null or empty text has no words, and one shorter than a window loses none. A row that is
     repeated is a repeat like any other, whatever its id, and ids may be null.
     """
-    texts = documents.select(document_id(), "text")
-    judged = _with_removals(keyed_rows(texts), window, rounds)
-    return judged.select("row.doc_id", "outcome.*")
+    return _outcomes(documents, window, rounds).drop("doc_key")
 
 
 def drop_repeated_substrings(
     documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS
 ) -> DataFrame:
     """Every row with all its columns. A text that loses words becomes its `kept_text`."""
-    judged = _with_removals(keyed_rows(documents), window, rounds)
-    return with_new_text(judged, F.when(F.col("outcome.n_removed") > 0, F.col("outcome.kept_text")))
+    shortened = _outcomes(documents, window, rounds).where(F.col("n_removed") > 0)
+    new_texts = shortened.select("doc_key", "kept_text").distinct()
+    rows = keyed_rows(documents).join(new_texts, "doc_key", "left")
+    return with_new_text(rows, F.col("kept_text"))
 
 
-def _with_removals(rows: DataFrame, window: int, rounds: int) -> DataFrame:
-    """Add each row's `outcome`. Both joins read one and the same shuffle of the rows."""
+def _outcomes(documents: DataFrame, window: int, rounds: int) -> DataFrame:
+    """The report with `doc_key`. Both joins use all columns of `texts`, and so share its shuffle."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    text = F.coalesce("row.text", F.lit("")).cast("binary").alias("text")
+    texts = documents.select(document_key(), document_id(), whole_text().cast("binary").alias("text"))
 
-    anchors = rows.select("doc_key.*", text).mapInArrow(
+    anchors = texts.select("doc_key.*", "text").mapInArrow(
         partial(_name_anchors, window=window, rounds=rounds), f"{_PLACE}, size int, anchor long"
     )
     cleared = _occurring_once(anchors.withColumn("copies", F.lit(1)), "anchor")
-    sifted = rows.join(_by_document(cleared, "cleared"), "doc_key", "left")
+    sifted = texts.join(_by_document(cleared, "cleared"), "doc_key", "left")
 
-    stretches = sifted.select("doc_key.*", text, "cleared").mapInArrow(
+    stretches = sifted.select("doc_key.*", "doc_id", "text", "cleared").mapInArrow(
         partial(_name_stretches, window=window, rounds=rounds),
-        f"{_PLACE}, anchor long, windows array<long>",
+        f"{_PLACE}, anchor int, windows array<long>",
     )
-    windows = _tally(stretches.withColumn("copies", F.lit(1)), "anchor", "windows").select(
-        "*", F.posexplode("windows").alias("step", "window")
-    )
-    single = {"first": F.col("first") + F.col("step"), "size": F.lit(1)}
-    verified = _occurring_once(windows.withColumns(single).drop("windows", "step"), "anchor", "window")
+    windows = _windows_of(_tally(stretches.withColumn("copies", F.lit(1)), "anchor", "windows"))
+    verified = _occurring_once(windows, "anchor", "window").withColumn("size", F.lit(1))
+
+    @F.arrow_udf("n_words long, n_removed long, kept_text string")
+    def outcome(texts: pa.Array, unique: pa.Array) -> pa.Array:
+        return _remove_repeats(texts, unique, window)
 
-    outcome = F.arrow_udf(
-        lambda texts, ranges: _remove_repeats(texts, ranges, window),
-        "n_words long, n_removed long, kept_text string",
-        F.ArrowUDFType.SCALAR,
-    )
     unique = F.concat(_or_empty("cleared"), _or_empty("verified"))
     settled = sifted.join(_by_document(verified, "verified"), "doc_key", "left")
-    return settled.select("row", outcome(text, unique).alias("outcome"))
+    judged = settled.withColumn("outcome", outcome("text", unique))
+    return judged.select("doc_key", "doc_id", "outcome.*")
+
+
+def _windows_of(stretches: DataFrame) -> DataFrame:
+    """One row per window. Those of a repeated stretch only serve as evidence, and need no place."""
+    is_single = F.col("copies") == 1
+    place = {"rank": F.col("rank"), "text_hash": F.col("text_hash"), "first": F.expr("first + step")}
+    return stretches.select("*", F.posexplode("windows").alias("step", "window")).select(
+        "anchor",
+        "window",
+        F.when(is_single, 1).otherwise(2).alias("copies"),
+        *[F.when(is_single, value).alias(name) for name, value in place.items()],
+    )
 
 
 def _tally(named: DataFrame, *name: str) -> DataFrame:
     """One row per name with its `copies`. Its place means something only if there is one copy."""
-    place = [F.first(column).alias(column) for column in named.drop("copies", *name).columns]
+    place = [F.min(column).alias(column) for column in named.drop("copies", *name).columns]
     return named.groupBy(*name).agg(F.sum("copies").alias("copies"), *place)
 
 
@@ -148,7 +157,9 @@ def _name_stretches(
         if found := _open_stretches(batch["text"], cleared, window, rounds):
             names = recompression.window_names(found.words, found.starts, window).view(np.int64)
             windows = pa.ListArray.from_arrays(offsets_of(found.size).astype(np.int32), names)
-            yield pa.record_batch(found.places(batch) | {"anchor": found.anchor, "windows": windows})
+            # With half of its anchor's name, a window is known by 96 bits.
+            columns = {"anchor": found.anchor.astype(np.int32), "windows": windows}
+            yield pa.record_batch(found.places(batch) | columns)
 
 
 def _open_stretches(
