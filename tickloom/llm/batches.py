@@ -1,11 +1,23 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size, serialised as the functions that use it are.
+
+    A plain broadcast names its classes, and so fails where functions are shipped by value.
+    """
+    return spark.sparkContext.broadcast(_Cloudpickled(model))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -41,3 +53,13 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges [start, start + size), one range after another."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+class _Cloudpickled:
+    """Is unpickled as the value that it wraps."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

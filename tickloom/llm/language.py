@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import svm
+from tickloom.llm.batches import share
 from tickloom.llm.documents import document_id, whole_text
 from tickloom.llm.ngrams import CharNgrams
 from tickloom.operators.skew import sized_join
@@ -107,7 +108,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     model knows no language. A tied vote goes to the larger sum of margins, then to the language
     first in the alphabet. Rows are judged one by one, so repeats and null ids need no special care.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:

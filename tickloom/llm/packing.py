@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import expand_ranges, offsets_of
+from tickloom.llm.batches import expand_ranges, offsets_of, share
 from tickloom.llm.bpe import Vocabulary
 from tickloom.llm.tokens import encode_batches, utf8_texts
 from tickloom.session import materialize
@@ -99,7 +99,7 @@ def cut_pieces(
     document, its `length`, the CRC-32 of its ids and, if `with_ids`, the `ids` themselves. A null
     or empty text is one piece of `end_id`. Repeated rows and null ids get pieces like any other.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for encoded in encode_batches(batches, shared.value):

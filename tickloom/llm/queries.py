@@ -22,6 +22,7 @@ from tickloom.llm import (
     tokens,
     toxicity,
 )
+from tickloom.llm.batches import share
 from tickloom.sources.inputs import spread
 
 END_OF_DOCUMENT_ID = 2
@@ -106,7 +107,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
-    vocabulary = spark.sparkContext.broadcast(tokens.load_vocabulary())
+    vocabulary = share(spark, tokens.load_vocabulary())
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = tokens.encode_batches(batches, vocabulary.value)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import text_slices, weighted_slices
+from tickloom.llm.batches import share, text_slices, weighted_slices
 from tickloom.llm.bpe import Vocabulary
 from tickloom.llm.documents import document_id, whole_text
 
@@ -30,7 +30,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that the text spells out gets its id. A null or empty text
     has no ids. Rows are encoded one by one, so repeated rows and null ids need no special care.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return encode_batches(batches, shared.value)
@@ -44,7 +44,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives the empty text. Bytes that are not
     UTF-8, as where a list was cut inside a character, become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(encoded.sparkSession, vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in decode_batches(batches, shared.value):

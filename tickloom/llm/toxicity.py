@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import svm
+from tickloom.llm.batches import share
 from tickloom.llm.documents import document_id, whole_text
 from tickloom.llm.ngrams import CharNgrams
 from tickloom.session import materialize
@@ -94,7 +95,7 @@ def score_toxicity(
     The score depends on the whole text and nothing else; a null or empty text gets that of the
     bias. Rows are scored one by one, so repeated rows and null ids need no special care.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
