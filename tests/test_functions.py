@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import PAGES
 from tests.support import at, values
-from tickloom.functions.markup import read_page
+from tickloom.functions.markup import main_text, read_page
 from tickloom.functions.numbers import four_places
 from tickloom.functions.parsing import with_json
 from tickloom.functions.times import utc_text
@@ -40,12 +40,22 @@ def test_four_places_agrees_with_python_on_every_half(spark):
     assert all(y == round(x, 4) for x, y in values(numbers, "x", "y"))
 
 
-def test_only_standard_json_is_accepted(spark):
+@pytest.mark.parametrize("schema", ["struct<a: variant>", "variant"])
+def test_only_standard_json_is_accepted_in_any_session(spark, schema):
     texts = ['{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', "[{}]"]
+    texts += ['{"a": 1},"x":1', '{"a": 1},{"a": 2}', '{"a": 1}],"x":[1', '{"a": 1},{}]}', "", "{"]
     valid = [' {"a": 1}\n', '{"a": {"b": 1, "b": 2}}']
-    rows = spark.createDataFrame([(text,) for text in texts + valid], "text string")
-    parsed = with_json(rows, "parsed", F.col("text"), "struct<a: variant>")
-    assert values(parsed.where("parsed IS NOT NULL"), "text") == valid
+    rows = spark.newSession().createDataFrame([(text,) for text in texts + valid], "text string")
+    parsed = with_json(rows, "parsed", F.col("text"), schema)
+    expected = sorted(valid + ["[{}]"] * (schema == "variant"))
+    assert values(parsed.where("parsed IS NOT NULL"), "text") == expected
+
+
+def test_pages_with_huge_texts_keep_their_rows(spark):
+    html = F.concat(F.lit("<article>"), F.repeat(F.concat(F.lit("<p>"), F.repeat("id", 2000)), 100))
+    texts = spark.range(3, numPartitions=1).select("id", main_text(html)["text"].alias("text"))
+    measured = texts.selectExpr("id", "left(text, 1) AS first", "length(text) AS length")
+    assert values(measured, *measured.columns) == [(n, str(n), 5050 * 2000 + 99) for n in range(3)]
 
 
 def test_utc_text_always_has_six_decimals(spark):

@@ -1,11 +1,12 @@
 """The main text of an HTML page. Spark has no HTML parser, so this runs in Python tasks."""
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ CONTAINERS = (
 _EMBEDDED = {"script", "style", "iframe"}
 # Elements that have no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Python refuses numbers of thousands of digits. Eight are already beyond Unicode.
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Nested paragraphs can make a text far longer than its page, so texts leave Python by size.
+_CHARACTERS_PER_BATCH = 8_000_000
 
 
 @dataclass(slots=True)
@@ -103,12 +108,8 @@ def read_page(
     if html is None:
         return "failed", None
     page = _Outline([*containers, "title"], close_paragraphs)
-    try:
-        page.feed(html)
-        page.close()
-    except ValueError:
-        # Python refuses to convert a numeric entity of thousands of digits.
-        return "failed", None
+    page.feed(_LONG_ENTITY.sub(r"&#\1", html))
+    page.close()
     for selector in containers:
         if selector in page.first_match:
             return selector, " ".join(page.paragraphs_of(page.first_match[selector]))
@@ -127,9 +128,17 @@ def main_text(
     `close_paragraphs` ends it at the next.
     """
 
-    @F.pandas_udf("text_source string, text string")
-    def read_pages(pages: pd.Series) -> pd.DataFrame:
-        texts = [read_page(page, containers, close_paragraphs) for page in pages]
-        return pd.DataFrame(texts, columns=["text_source", "text"])
+    @F.arrow_udf("text_source string, text string")
+    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        result_type = pa.struct({"text_source": pa.string(), "text": pa.string()})
+        for pages in batches:
+            texts, size = [], 0
+            for page in pages.to_pylist():
+                if size > _CHARACTERS_PER_BATCH:
+                    yield pa.array(texts, result_type)
+                    texts, size = [], 0
+                texts.append(read_page(page, containers, close_paragraphs))
+                size += len(texts[-1][1] or "")
+            yield pa.array(texts, result_type)
 
     return read_pages(html)

@@ -21,15 +21,22 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     """Add `text` parsed by `schema` as column `name`; null unless all of it is valid and fits.
 
     Declare a field as `variant` to tell an absent key (SQL null) from a JSON null, or a number
-    from the same digits in quotes.
+    from the same digits in quotes. A repeated key takes its last value, for which this turns on
+    `spark.sql.variant.allowDuplicateKeys` in the session.
     """
-    # Spark stops reading after the first value. The closing marker is only reached when
-    # nothing else follows that value.
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"read_to_end":true}'))
-    frame_schema = f"value {schema}, read_to_end boolean, _corrupt_record string"
-    parsed = with_costly_columns(rows, _frame=F.from_json(framed, frame_schema, _STANDARD_JSON))
-    value = F.expr("if(_frame.read_to_end AND _frame._corrupt_record IS NULL, _frame.value, NULL)")
-    return parsed.withColumn(name, value).drop("_frame")
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark stops reading after the first value, so the text is framed in a list that ends with its
+    # own hash. It can neither add to that list unnoticed, nor forge the end.
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    is_variant = schema == "variant"
+    element = schema if is_variant else schema.replace("struct<", "struct<_seal: string, ", 1)
+    frame = F.from_json(framed, f"list array<{element}>, _corrupt_record string", _STANDARD_JSON)
+    value, end = F.get("_frame.list", 0), F.get("_frame.list", 1)
+    found = F.try_variant_get(end, "$._seal", "string") if is_variant else end["_seal"]
+    whole = F.isnull("_frame._corrupt_record") & (F.size("_frame.list") == 2) & (found == seal)
+    parsed = with_costly_columns(rows, _frame=frame)
+    return parsed.withColumn(name, F.when(whole, value)).drop("_frame")
 
 
 def json_string(value: Column) -> Column:
