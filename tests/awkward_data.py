@@ -78,6 +78,7 @@ PAGES = [
     ('<![odd]><article><p>Failed "{text}"\n₹ %s</p>', "article", 'Failed "{text}"\n₹ %s'),
     (f"<article><p>{'😀' * 200}</p></article>", "article", "😀" * 200),
     (f"<article><p>{'é' * 600}</p></article>", "article", "é" * 600),
+    (f"<article><p>A&#{'9' * 5000};B&#{'0' * 5000}67;</p></article>", "article", "A\ufffdBC"),
 ]
 
 
@@ -119,11 +120,12 @@ def write_all(folder):
     """Write every input into `folder`, and return its path."""
     dice = random.Random(7)
     listing = ["symbol", "company_name", "sector", "peer_group"]
+    asked_for = {"period_code": "6m", "filter_type": "price"}
     tables = {
         inputs.LISTINGS: [dict(zip(listing, row, strict=True)) for row in LISTINGS],
         inputs.COMPANY_KEYWORDS: [{"keyword": k, "symbol": s} for k, s in KEYWORDS.items()],
         inputs.CLASSIFIERS: _classifiers(),
-        inputs.HISTORY_RESPONSES: _logged(_histories(dice)),
+        inputs.HISTORY_RESPONSES: _logged(row | asked_for for row in _histories(dice)),
         inputs.QUOTE_RESPONSES: _logged(_quote_attempts(dice)),
         inputs.QUOTE_STORE: _stored_quotes(dice),
         inputs.FEED_RESPONSES: _logged(_feeds()),
@@ -200,7 +202,7 @@ def _histories(dice):
 def _quote_attempts(dice):
     odd = [quote_body(None, " 1 "), quote_body(12, True), quote_body({"a": [1]}, "-"), "{}", "[]"]
     odd += ['{"currentPrice": null}', '{"currentPrice": "{}"}', '{"currentPrice": {"bse": "1"}}']
-    odd += ['{"currentPrice": {"BSE": "1"', "{} {}", "", None]
+    odd += ['{"currentPrice": {"BSE": "1"', "{} {}", '{},"x":1', "", None]
     for symbol, poll in product(["ALFA", "alfa"], range(120)):
         for _ in range(dice.randint(1, 4)):
             good = quote_body(f"{dice.randint(1, 999)}.50", "10.00")
@@ -242,6 +244,13 @@ def _feeds():
         feed(item("spaced")).replace("<rss", '<rss xmlns="urn:o"'),
         '<?xml version="1.0"?>' + feed(item("u4", "c++")) + "\n<!-- end -->",
         *['<feed xmlns="urn:atom"><entry/></feed>', feed(), "", None],
+        '<!DOCTYPE rss [<!ENTITY co "Alfa">]>' + feed(item("entity", "&co; wins")),
+        '<!DOCTYPE rss [<!ENTITY co SYSTEM "file:///no/such/file">]>' + feed(item("x", "&co;")),
+        feed(item("attribute"), '<note z:undeclared="1"/>'),
+        feed('<a xmlns:z="urn:z"/>', item("out of scope"), "<z:b/>"),
+        feed(item("late cdata")) + "<![CDATA[x]]>",
+        feed(item("u5").replace("</item>", "<m:title>no</m:title></item>"), item(" ", None)),
+        *["<html><body>Busy</body></html>", "<html/><html/>", "Busy", feed(item(None))],
     ]
     for n, body in enumerate(bodies):
         yield {

@@ -9,8 +9,8 @@ from hashlib import md5
 from statistics import fmean
 from xml.etree import ElementTree
 
+from tests.page_tree import page_text
 from tests.support import read_input, run_sql
-from tickloom.functions.markup import read_page
 from tickloom.plans.cross_checks import statement
 from tickloom.sources import inputs
 
@@ -100,6 +100,25 @@ def rss_items(data_dir):
     return [pick(item, columns) for item in items(data_dir)]
 
 
+def feed_rejects(data_dir):
+    columns = "response_id item_pos feed_url run_ts status_code"
+    found = grouped(items(data_dir), "response_id")
+    for response in feed_responses(data_dir):
+        for item in found[response["response_id"]]:
+            fields = pick(item, "title link pub_date description")
+            missing = [f"missing_{name}" for name, text in fields.items() if text is None]
+            reasons = {"cut_off": "cut_off", "malformed": [*missing, "empty_link"][0]}
+            if item["item_state"] in reasons:
+                yield pick(item, columns) | {"reason": reasons[item["item_state"]]}
+        if not found[response["response_id"]]:
+            try:
+                ElementTree.fromstring(response["body"] or "")
+                reason = "no_items"
+            except ElementTree.ParseError:
+                reason = "fetch_failed" if response["body"] is None else "ill_formed"
+            yield pick(response, columns) | {"item_pos": -1, "reason": reason}
+
+
 def news_unseen(data_dir):
     columns = "news_id link feed_url run_ts response_id item_pos"
     return [pick(item, columns) for item in first_copies(data_dir)]
@@ -171,7 +190,7 @@ def article_text(data_dir):
     downloads = read_input(inputs.PAGE_RESPONSES, data_dir)
     pages = []
     for url, page in last_by(downloads, "url", "fetched_at response_id").items():
-        source, text = read_page(page["body"] if (page["status_code"] or 999) < 400 else None)
+        source, text = page_text(page["body"] if (page["status_code"] or 999) < 400 else None)
         pages.append({"url": url, "text_source": source, "text": text})
     return pages
 

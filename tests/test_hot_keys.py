@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, at, rows_of, values
 from tickloom.cli import QUERIES
-from tickloom.operators import skew, tagging
+from tickloom.operators import sequences, skew, tagging
 from tickloom.operators.coverage import named_together
 from tickloom.operators.graphs import connected_components, pagerank
 from tickloom.operators.market import peer_correlation
 from tickloom.operators.returns import known_returns, trend_signals
-from tickloom.operators.sequences import nearest_observations
+from tickloom.operators.sequences import lane_widths, nearest_observations, with_previous
 from tickloom.plans.data import DataFolder
 
 
@@ -92,13 +92,32 @@ def test_blocks_of_a_company_set_give_every_pair_once(spark):
     assert counted == sorted((a, b, n) for (a, b), n in expected.items())
 
 
-def test_nearest_observations_within_and_across_minutes(spark):
+def test_a_symbol_with_a_third_of_the_quotes_is_spread(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(sequences, "LANE_ROWS", 100)
+    series = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 499) AS k", "timestamp_seconds(id * 10) AS t", "id"
+    )
+    lagged = with_previous(series, ["k"], "t", "id", lane_widths(series, "k", "t")).cache()
+    assert_evenly_spread(lagged, rows=30_000)
+    assert values(lagged.where("k = -1"), "previous.id") == [None, *range(0, 29_997, 3)]
+
+
+@pytest.mark.parametrize("name", ["quote_daily_bars", "quote_stale_runs", "quote_outages"])
+def test_results_are_the_same_in_narrow_lanes(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sequences, "LANE_ROWS", 12)
+    rows = rows_of(QUERIES[name](spark, awkward_dir))
+    assert_same_rows(rows, brute_force.by_sql(name, awkward_dir))
+
+
+@pytest.mark.parametrize("lane_rows", [sequences.LANE_ROWS, 2])
+def test_nearest_observations_within_and_across_lanes(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr(sequences, "LANE_ROWS", lane_rows)
     dice = random.Random(2)
     seen, asked = dice.sample(range(100, 900), 30), dice.sample(range(1000), 300)
     schema = "k int, t timestamp, second int"
     series = spark.createDataFrame([(1, at(seconds=s), s) for s in seen], schema)
     probes = spark.createDataFrame([(1, at(seconds=s), s) for s in asked], schema)
-    found = nearest_observations(probes, series, "k", "t", "second")
+    found = nearest_observations(probes, series, "k", "t", "second", lane_widths(series, "k", "t"))
     flat = found.selectExpr("second", "before.second AS before", "after.second AS after")
     for second, before, after in values(flat, "second", "before", "after"):
         assert before == max((s for s in seen if s <= second), default=None)

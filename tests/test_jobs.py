@@ -83,6 +83,10 @@ def test_a_restarted_chain_writes_nothing_more(spark, awkward_dir, tmp_path, cap
         assert chains.ingest_and_score(spark, awkward_dir, tmp_path).count() == first > 0
     assert files_under(tmp_path) == files
     assert "Fetched 0 new articles" in caplog.text
+    stored = spark.read.parquet(f"{tmp_path}/sentiment").selectExpr("explode(model_results)")
+    unexpected = stored.where("value.error = 'Unexpected response structure'")
+    assert "[]" in values(unexpected, "value.raw_response")
+    assert None not in values(unexpected, "value.raw_response")
 
 
 def test_registry_follows_the_archive_after_a_stop(spark, keywords, news_tables, tmp_path):
@@ -93,7 +97,16 @@ def test_registry_follows_the_archive_after_a_stop(spark, keywords, news_tables,
     assert news.ingest_news(spark, str(log), keywords, *news_tables) == 2
     assert values(desk.audit(), "title", "archive_copies") == [("archived", 1), ("new", 1)]
     assert values(desk.quarantine.read(), "item_state") == ["cut_off", "malformed"]
-    assert desk.archive.folders()[0].endswith("year=2024/month=12/day=4")
+    assert values(spark.read.parquet(f"{news_tables[1]}/year=2024/month=12/day=4"), "link") == ["a"]
+
+
+def test_a_normal_run_reads_no_archived_file(spark, keywords, news_tables, tmp_path):
+    news.ingest_news(spark, feed_run(tmp_path, 1, item("a")), keywords, *news_tables)
+    for file in Path(news_tables[1]).rglob("*.parquet"):
+        # Deliberately corrupted for this test.
+        file.write_bytes(b"not parquet")
+    second = feed_run(tmp_path, 2, item("a"), item("b"))
+    assert news.ingest_news(spark, second, keywords, *news_tables) == 1
 
 
 def test_items_after_a_malformed_one_can_be_kept(spark, keywords, news_tables, tmp_path):
@@ -125,6 +138,9 @@ def test_retagging_changes_only_the_tags_and_outlasts_an_import(spark, keywords,
     for _ in range(2):
         registry = news.retag_news(spark, keywords, f"{tmp_path}/registry")
         assert values(registry, "link", "title", "matched_keywords") == [("a", "C++", ["c++"])]
+    assert inputs.NEWS_REGISTRY.read(spark, f"{tmp_path}/registry").count() == 1
+    with pytest.raises(ValueError, match="is a table"):
+        inputs.NEWS_REGISTRY.stream(spark, f"{tmp_path}/registry")
     files = files_under(tmp_path)
     news.import_registry(spark, source, f"{tmp_path}/registry")
     assert files_under(tmp_path) == files

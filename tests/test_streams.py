@@ -50,6 +50,7 @@ def run_deliveries(scene, kind, deliveries, start):
     replay = start(scene.inbox(kind))
     replay.awaitTermination()
     assert replay.lastProgress["numInputRows"] > 0
+    assert not replay.lastProgress["stateOperators"]
 
 
 def quote(minute, price, symbol="A"):
@@ -72,7 +73,16 @@ def test_a_late_earlier_attempt_replaces_or_withdraws_a_quote(spark, scene):
     )
     quotes = read_quotes(spark, scene.table)
     assert values(quotes, "symbol", "nse_price") == [("A", "1"), ("C", "1")]
-    assert len(stores.quotes(spark, scene.table).folders()) == 2
+    assert values(inputs.QUOTE_STORE.read(spark, scene.table), "symbol") == ["A", "C"]
+    assert len(stores.quotes(spark, scene.table).superseded()) == 1
+
+
+def test_the_quote_stream_takes_any_attempt_limit(spark, scene):
+    poll = {"symbol": "A", "run_ts": at(), "attempt": 4, "response_id": 1, "status_code": 200}
+    scene.deliver(inputs.QUOTE_RESPONSES, poll | {"body": quote_body("1", "2")})
+    inbox = scene.inbox(inputs.QUOTE_RESPONSES)
+    stream_quotes(spark, inbox, scene.table, scene.checkpoint, max_attempts=5).awaitTermination()
+    assert values(read_quotes(spark, scene.table), "nse_price") == ["2"]
 
 
 def test_a_late_quote_corrects_its_bar(spark, scene):
@@ -86,15 +96,6 @@ def test_a_late_quote_corrects_its_bar(spark, scene):
     assert values(bars, "quotes", "open_price", "close_price") == [(1, 1, 1), (1, 9, 9), (2, 7, 5)]
 
 
-def test_closed_bars_leave_the_state_but_not_the_table(spark, scene):
-    scene.deliver(inputs.QUOTE_STORE, quote(30, "5"), quote(90_000, "1"))
-    inbox = scene.inbox(inputs.QUOTE_STORE)
-    stream = stream_hourly_bars(spark, inbox, scene.table, scene.checkpoint, close_after="7 days")
-    stream.awaitTermination()
-    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert values(stores.hourly_bars(spark, scene.table).read(), "close_price") == [1, 5]
-
-
 def test_alerts_remember_prices_across_restarts_and_fire_once(spark, scene):
     run_deliveries(
         scene,

@@ -1,11 +1,11 @@
-from pathlib import Path
-
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import files_under, values
 from tickloom.jobs.compaction import compact
+from tickloom.sources.folders import Folder
 from tickloom.sources.tables import KeyedTable, Table
 
 SCHEMA = "k int, v int, month string"
@@ -30,6 +30,10 @@ def content(table):
     return values(table.read(), "k", "v", "month")
 
 
+def as_any_reader_sees(path):
+    return duckdb.sql(f"SELECT k, v FROM '{path}/**/*.parquet' ORDER BY ALL").fetchall()
+
+
 def test_a_missing_table_is_empty_and_stays_so_without_rows(keyed, frame, tmp_path):
     assert not keyed.upsert(frame())
     assert keyed.read().columns == ["k", "v", "month"]
@@ -42,7 +46,7 @@ def test_foreign_files_are_not_mistaken_for_an_empty_table(plain, tmp_path):
         plain.read()
 
 
-def test_replace_drops_surplus_partitions_and_survives_a_failed_write(plain, frame):
+def test_replace_drops_surplus_partitions_and_survives_a_failed_write(plain, frame, tmp_path):
     plain.replace(frame((1, 1, "01"), (2, 2, "02")))
     with pytest.raises(PySparkException):
         plain.replace(frame((3, 3, "03")).withColumn("v", F.raise_error("lost").cast("int")))
@@ -51,7 +55,22 @@ def test_replace_drops_surplus_partitions_and_survives_a_failed_write(plain, fra
     assert content(plain) == [(1, 1, "01"), (2, 2, "02")]
     plain.replace(frame((5, 5, "02")))
     assert content(plain) == [(5, 5, "02")]
-    assert [folder[-2:] for folder in plain.superseded()] == ["01", "02", "04"]
+    assert plain.entries() == ["month=02"] and as_any_reader_sees(tmp_path) == [(5, 5)]
+    assert list(map(as_any_reader_sees, plain.superseded()[-2:])) == [[(4, 4)], [(1, 1), (2, 2)]]
+    plain.replace(frame())
+    assert content(plain) == []
+
+
+@pytest.mark.parametrize("moves", [1, 2, 4])
+def test_a_replace_that_stops_while_moving_is_finished(plain, frame, tmp_path, monkeypatch, moves):
+    plain.replace(frame((1, 1, "01"), (2, 2, "02")))
+    allowed, move = iter(range(moves)), Folder.move
+    with monkeypatch.context() as faulty, pytest.raises(StopIteration):
+        faulty.setattr(Folder, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        plain.replace(frame((3, 3, "02"), (4, 4, "03")))
+    reopened = Table(plain.spark, tmp_path, SCHEMA, partition_by=["month"])
+    assert reopened.entries() == ["month=02", "month=03"]
+    assert as_any_reader_sees(tmp_path) == [(3, 3), (4, 4)]
 
 
 def test_upsert_replaces_whole_rows_and_writes_only_changes(keyed, frame, tmp_path):
@@ -59,15 +78,27 @@ def test_upsert_replaces_whole_rows_and_writes_only_changes(keyed, frame, tmp_pa
     update = frame((2, None, "02"), (3, 3, "02"), (4, 4, "03"))
     assert keyed.upsert(update)
     assert content(keyed) == [(1, 1, "01"), (2, None, "02"), (3, 3, "02"), (4, 4, "03")]
-    assert keyed.scan().count() == 5
+    assert as_any_reader_sees(tmp_path) == [(1, 1), (2, None), (3, 3), (4, 4)]
     files = files_under(tmp_path)
     assert not keyed.upsert(update)
     assert files_under(tmp_path) == files
 
 
+def test_upsert_reads_no_partition_between_those_it_touches(spark, frame, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, key=["k"], partition_by=["month"])
+    table.upsert(frame((1, 1, "01"), (2, 2, "02"), (3, 3, "03"), (4, 4, None)))
+    for file in tmp_path.glob("month=02/*.parquet"):
+        # Deliberately corrupted for this test.
+        file.write_bytes(b"not parquet")
+    update = frame((1, 5, "01"), (3, 5, "03"), (4, 5, None))
+    table.upsert(update, combine={"v": F.col("v") + F.col("stored.v")})
+    assert values(table.read(table.partitions_of(update)), "v") == [6, 8, 9]
+
+
 def test_compaction_keeps_the_current_row_of_each_key(keyed, frame):
     keyed.append(frame((1, 1, "01"), (2, 2, "02")))
-    keyed.append(frame((2, 9, "02"), (3, 3, "02")))
+    keyed.upsert(frame((2, 9, "02")))
+    keyed.append(frame((3, 3, "02")))
     compact(keyed)
     assert content(keyed) == [(1, 1, "01"), (2, 9, "02"), (3, 3, "02")]
     assert keyed.scan().count() == 3
@@ -76,12 +107,12 @@ def test_compaction_keeps_the_current_row_of_each_key(keyed, frame):
 def test_a_stopped_compaction_loses_and_doubles_nothing(plain, frame, tmp_path, monkeypatch):
     plain.append(frame((1, 1, "01"), (2, 2, "02")))
     plain.append(frame((2, 2, "02")))
-    rows, stage = content(plain), plain.stage
+    rows, stage, untouched = content(plain), plain.stage, files_under(tmp_path / "month=01")
     with monkeypatch.context() as faulty, pytest.raises(RuntimeError, match="every row"):
         faulty.setattr(plain, "stage", lambda merged: stage(merged.limit(1)))
         compact(plain)
     assert content(plain) == rows
     compact(plain)
     assert content(plain) == rows
-    assert plain.folders() == ["batch=1/month=01", "batch=4/month=02"]
-    assert len(list(Path(tmp_path, "batch=4/month=02").glob("*.parquet"))) == 1
+    assert files_under(tmp_path / "month=01") == untouched
+    assert len(list(tmp_path.glob("month=02/*.parquet"))) == 1

@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,11 @@ QUERIES = {
 }
 
 JOBS = (
+    chains.symbols_to_history,
+    chains.symbols_to_quotes,
+    chains.feeds_to_archive,
+    chains.urls_to_sentiment,
+    chains.urls_to_llm_replies,
     fetching.fetch_history,
     fetching.fetch_quotes,
     fetching.fetch_feeds,
@@ -122,6 +128,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT"}
     elif parameter.annotation is Concurrency:
         reading = {"type": _concurrency, "metavar": "TASKSxTHREADS"}
+    elif parameter.annotation == datetime | None:
+        reading = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
     elif parameter.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif parameter.annotation == Sequence[str]:

@@ -1,58 +1,75 @@
-"""The items of an RSS document, read by Spark's XML parser with a declared schema."""
+"""The items of RSS documents.
 
-from pyspark.sql import Column
+Spark's XML parser reads the plain ones, which are nearly all, with a declared schema. It knows
+neither namespaces nor entity declarations, and stops at the end of the root, so every other
+document goes to a strict parser in Python. That one never loads external entities.
+"""
+
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEED_SCHEMA = """
-    _xmlns string,
-    channel array<struct<
-        _xmlns: string,
-        item: array<struct<
-            _xmlns: string, title: string, link: string, pubDate: string, description: string
-        >>
-    >>,
-    _corrupt_record string
-"""
+from tickloom.functions.parsing import with_costly_columns
+
+# An item's fields, each with the reason for refusing an item that lacks it.
+FIELDS = {
+    "title": "missing_title",
+    "link": "missing_link",
+    "pubDate": "missing_pub_date",
+    "description": "missing_description",
+}
+ITEMS = f"array<struct<{', '.join(f'{name}: string' for name in FIELDS)}>>"
+FEED_SCHEMA = f"channel array<struct<item: {ITEMS}>>, _corrupt_record string"
 # Trimming would change a padded link, and with it the article's id.
 _KEEP_SPACES = {"ignoreSurroundingSpaces": "false"}
 
-_NOT_MARKUP = r"<(?:!\[CDATA\[.*?\]\]|!--.*?--|\?.*?\?)>"
-_FIELD_IN_A_NAMESPACE = (
-    r"""<(title|link|pubDate|description)(?=\s)[^<>]*?\sxmlns\s*=\s*["'][^"'][^<>]*?"""
-    r"(?:/>|>.*?</\2\s*>)"
-)
+_PLAIN_OPENING = r'\A(?:<\?xml[^<>]*>)?\s*<rss(?:\s+(?:version|xmlns:[\w.-]+)="[^"<>&\s]+")*+\s*>'
+# A prefixed attribute, or anything after the root.
+_UNUSUAL = r""":[^\s<>=/"':]*+\s*=\s*["']|</rss\s*>\s*\S"""
 
 
-def parse_feed(body: Column) -> Column:
-    """`body` as a struct of `FEED_SCHEMA`, to be passed to `items_of`."""
-    # The parser goes by names alone and would take `<link xmlns="...">` for the item's link.
-    own_fields = F.regexp_replace(body, f"(?s)({_NOT_MARKUP})|{_FIELD_IN_A_NAMESPACE}", "$1")
-    document = F.when(body.rlike(r"xmlns\s*="), own_fields).otherwise(body)
-    # Setting CDATA and comments aside is slow, so it is done only to confirm a suspicion.
-    markup = F.regexp_replace(body, f"(?s){_NOT_MARKUP}", "")
-    is_faulty = _shows_unreported_fault(body) & _shows_unreported_fault(markup)
-    return F.from_xml(F.when(~is_faulty, document), FEED_SCHEMA, _KEEP_SPACES)
+def with_items(responses: DataFrame) -> DataFrame:
+    """Add `items`: those of the channel outside any namespace; null if `body` is ill-formed."""
+    body = F.col("body")
+    feed = F.from_xml(F.when(_is_plain(body), body), FEED_SCHEMA, _KEEP_SPACES)
+    listed = F.flatten(F.array_compact("_feed.channel.item"))
+    trusted = F.when(F.isnull("_feed._corrupt_record") & (F.array_size(listed) > 0), listed)
+    strict = F.arrow_udf(_parse_strictly, ITEMS)(F.when(F.isnull("_trusted"), body))
+    parsed = with_costly_columns(responses, _feed=feed).withColumn("_trusted", trusted)
+    both = parsed.withColumn("_strict", strict)
+    either = with_costly_columns(both, items=F.coalesce("_trusted", "_strict"))
+    return either.select(*responses.columns, "items")
 
 
-def items_of(feed: Column) -> Column:
-    """The channel's items outside any namespace, in order; null if the feed is ill-formed."""
+def fault_of(item: Column) -> Column:
+    """Why an item is malformed, or null if it is not."""
+    missing = [F.when(item[name].isNull(), reason) for name, reason in FIELDS.items()]
+    return F.coalesce(*missing, F.when(item["link"] == "", "empty_link"))
 
-    def plain(element: Column) -> Column:
-        return F.coalesce(element["_xmlns"], F.lit("")) == ""
 
-    channels = F.filter(feed["channel"], lambda c: plain(c) & c["item"].isNotNull())
-    items = F.filter(F.flatten(channels["item"]), plain)
-    return F.when(feed["_corrupt_record"].isNull() & plain(feed), items)
+def _is_plain(body: Column) -> Column:
+    """Whether it is only an `rss` element, whose own tag declares every prefix that is used."""
+    opening = F.regexp_extract(body, _PLAIN_OPENING, 0)
+    declared = F.regexp_extract_all(opening, F.lit(r"\sxmlns:([\w.-]+)="), 1)
+    used = F.regexp_extract_all(body, F.lit(r"<([^\s<>/!?]*):"), 1)
+    return (
+        (opening != "")
+        & ~F.substring(body, F.length(opening), F.length(body)).contains("xmlns")
+        & ~body.rlike(_UNUSUAL)
+        & (F.array_size(F.array_except(used, declared)) == 0)
+    )
 
 
-def is_malformed(item: Column) -> Column:
-    """Whether an item lacks one of its four fields or has an empty link."""
-    lacks_a_field = item["title"].isNull() | item["pubDate"].isNull() | item["description"].isNull()
-    return lacks_a_field | (F.coalesce(item["link"], F.lit("")) == "")
+def _parse_strictly(bodies: pa.Array) -> pa.Array:
+    items = pa.list_(pa.struct(dict.fromkeys(FIELDS, pa.string())))
+    return pa.array([_items_of(body) if body else None for body in bodies.to_pylist()], items)
 
 
-def _shows_unreported_fault(markup: Column) -> Column:
-    """The two faults that the parser lets pass: content after the root and undeclared prefixes."""
-    used = F.regexp_extract_all(markup, F.lit(r"<(?!xml:)([\w.-]++):"), 1)
-    declared = F.regexp_extract_all(markup, F.lit(r"xmlns:([\w.-]+)\s*="), 1)
-    return (F.array_size(F.array_except(used, declared)) > 0) | markup.rlike(r"</rss\s*>\s*\S")
+def _items_of(body: str) -> list[dict[str, str | None]] | None:
+    try:
+        items = ElementTree.fromstring(body).iterfind("channel/item")
+    except ElementTree.ParseError:
+        return None
+    return [{name: item.findtext(name) for name in FIELDS} for item in items]

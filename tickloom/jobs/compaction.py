@@ -1,11 +1,12 @@
 """Merging the many small files that frequent runs leave in a table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tickloom.session import materialize
 from tickloom.sources import stores
-from tickloom.sources.tables import Table, partition_of
+from tickloom.sources.tables import Table
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -13,18 +14,15 @@ FILE_BYTES = 128 * 1024 * 1024
 def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite each partition that has more files than its size calls for; leave the others.
 
-    The new files take the old ones' place in one step, and only after their row counts have been
-    checked, so a stop at any point leaves the table whole.
+    The new files take the old ones' place only after their row counts have been checked, and a
+    stop at any point loses and doubles nothing.
     """
-    current = table.folders()
-    if not current:
-        return
-    partition = _partition_name(table)
-    needed = F.ceil(F.sum("bytes") / file_bytes)
+    partition = table.partition()
+    needed = F.ceil(F.sum("_file_bytes") / file_bytes)
     # One row per partition folder.
     targets = dict(
-        table.scan(current)
-        .select(partition, "_metadata.file_path", F.col("_metadata.file_size").alias("bytes"))
+        table.scan()
+        .select(partition, "_file", "_file_bytes")
         .distinct()
         .groupBy("partition")
         .agg(F.when(F.count("*") > needed, needed).alias("files"))
@@ -33,14 +31,15 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
     )
     if not targets:
         return
-    rows = table.read([folder for folder in current if partition_of(folder) in targets])
+    parts = sorted(targets) if table.partition_by else table.entries()
+    rows = table.read(parts)
     files = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))[partition]
     hashable = [field.name for field in table.schema if not isinstance(field.dataType, MapType)]
     file_number = F.pmod(F.xxhash64(*hashable), files)
     merged = table.stage(rows.repartition(*table.partition_by, file_number))
-    if _row_counts(table.scan(merged), partition) != _row_counts(rows, partition):
+    if _row_counts(table, table.read_staged(merged)) != _row_counts(table, rows):
         raise RuntimeError("The merged files do not hold every row; the table is unchanged")
-    table.publish([folder for folder in current if partition_of(folder) not in targets] + merged)
+    table.publish(merged, replacing=parts)
 
 
 def compact_table(
@@ -56,11 +55,11 @@ def compact_archive(spark: SparkSession, archive: str, file_bytes: int = FILE_BY
     """Compact the news archive, and report on each day's articles and files."""
     table = stores.news_archive(spark, archive)
     day = table.partition_by
-    files = F.count_distinct("file")
-    files_before = _with_file(table).groupBy(*day).agg(files.alias("files_before"))
+    files = F.count_distinct("_file")
+    files_before = materialize(table.scan().groupBy(*day).agg(files.alias("files_before")))
     compact(table, file_bytes)
     return (
-        _with_file(table)
+        table.scan()
         .groupBy(*day)
         .agg(
             F.count("*").alias("articles"),
@@ -73,15 +72,5 @@ def compact_archive(spark: SparkSession, archive: str, file_bytes: int = FILE_BY
     )
 
 
-def _with_file(table: Table) -> DataFrame:
-    return table.read().withColumn("file", F.input_file_name())
-
-
-def _partition_name(table: Table) -> Column:
-    """A row's partition as `partition_of` spells it."""
-    levels = [F.concat_ws("=", F.lit(name), name) for name in table.partition_by]
-    return F.concat_ws("/", *levels).alias("partition")
-
-
-def _row_counts(rows: DataFrame, partition: Column) -> dict[str, int]:
-    return dict(rows.groupBy(partition).count().collect())
+def _row_counts(table: Table, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(table.partition()).count().collect())

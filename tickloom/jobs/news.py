@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import feeds
+from tickloom.operators.skew import absent_from
 from tickloom.operators.tagging import with_tags
 from tickloom.session import materialize
 from tickloom.sources import inputs, stores
+from tickloom.sources.folders import Note
 
 logger = logging.getLogger(__name__)
 
@@ -16,8 +18,9 @@ logger = logging.getLogger(__name__)
 class NewsDesk:
     """The registry, archive and quarantine, and the order in which they must be written.
 
-    The registry decides what is new, so it is written last: a run that stops earlier finds the
-    same articles again, and adds to the archive only those that it lacks.
+    The registry decides what is new, so it is written last. Meanwhile a note names the days being
+    archived. After a stop, the next run registers what those days hold; no other run reads the
+    archive at all.
 
     `order` decides which copy of a link is its first, and `cut_off` whether a malformed item
     ends its feed.
@@ -35,41 +38,51 @@ class NewsDesk:
         self.registry = stores.news_registry(spark, registry)
         self.archive = stores.news_archive(spark, archive)
         self.quarantine = stores.news_quarantine(spark, quarantine)
+        self._unregistered = Note(self.archive.writes, "_unregistered")
         self._order = order
         self._cut_off = cut_off
 
     def ingest(self, responses: DataFrame, keywords: DataFrame) -> int:
         """Archive and register the new articles in `responses`, and say how many there were."""
+        count = self._catch_up()
         articles = self.find_new(responses, keywords)
-        count = articles.count()
-        if count:
-            self.registry.append(self.add_to_archive(articles))
-        logger.info("Fetched %d new articles", count)
-        return count
+        if new := articles.count():
+            self.add_to_archive(articles)
+            self._register(articles)
+        logger.info("Fetched %d new articles", count + new)
+        return count + new
 
     def find_new(self, responses: DataFrame, keywords: DataFrame) -> DataFrame:
-        """The tagged articles that are not registered yet. Refused items are quarantined."""
-        items = materialize(feeds.feed_items(inputs.spread(responses), self._cut_off))
+        """The tagged articles that are not registered yet. What is refused is quarantined."""
+        items = materialize(feeds.checked_items(inputs.spread(responses), self._cut_off))
         self.quarantine.upsert(feeds.refused(items))
-        articles = materialize(feeds.new_articles(items, self.registry.scan(), self._order))
+        seen = materialize(feeds.articles_of(items, self._order))
+        articles = absent_from(seen, self.registry.read(), "news_id")
         return materialize(feeds.with_archive_day(with_tags(articles, keywords)))
 
-    def add_to_archive(self, articles: DataFrame) -> DataFrame:
-        """Archive `articles` once each, and return them as the archive holds them."""
-        archived = self.archive.read().join(articles.select("news_id"), "news_id", "left_semi")
-        if archived.isEmpty():
-            self.archive.append(articles)
-            return articles
-        archived = materialize(archived)
-        missing = articles.join(archived, "news_id", "left_anti")
-        self.archive.append(missing)
-        return archived.unionByName(missing)
+    def add_to_archive(self, articles: DataFrame) -> None:
+        """Archive `articles`, leaving a note that they are still to be registered."""
+        self._unregistered.post(self.archive.partitions_of(articles))
+        self.archive.append(articles)
 
     def audit(self) -> DataFrame:
         """The registry with each article's number of `archive_copies`: 1, or 0 if imported."""
         copies = self.archive.read().groupBy("news_id").count().toDF("news_id", "archive_copies")
         return self.registry.read().join(copies, "news_id", "left").fillna(0)
 
+    def _register(self, articles: DataFrame) -> None:
+        self.registry.append(articles)
+        self._unregistered.withdraw()
+
+    def _catch_up(self) -> int:
+        """Register what a stopped run has archived, and say how many articles that was."""
+        if (days := self._unregistered.read()) is None:
+            return 0
+        archived = self.archive.read(days)
+        articles = materialize(absent_from(archived, self.registry.read(), "news_id"))
+        self._register(articles)
+        return articles.count()
+
 
 def ingest_news(
     spark: SparkSession,
@@ -86,11 +99,19 @@ def ingest_news(
     )
 
 
+def quarantine_feeds(spark: SparkSession, responses: str, quarantine: str) -> DataFrame:
+    """Check landed feeds without ingesting them, and return what an ingest would refuse."""
+    landed = inputs.spread(inputs.FEED_RESPONSES.read(spark, responses))
+    table = stores.news_quarantine(spark, quarantine)
+    table.upsert(feeds.refused(feeds.checked_items(landed)))
+    return table.read()
+
+
 def import_registry(spark: SparkSession, source: str, registry: str) -> None:
     """Register articles kept as plain Parquet, with any tags; known ones stay as they are."""
     table = stores.news_registry(spark, registry)
     articles = spark.read.schema(table.schema).parquet(source)
-    table.append(articles.join(table.scan(), "news_id", "left_anti"))
+    table.append(articles.join(table.read(), "news_id", "left_anti"))
 
 
 def retag_news(

@@ -17,11 +17,18 @@ def load_history(
     old dataset, unless `allow_empty`.
     """
     landed = inputs.HISTORY_RESPONSES.read(spark, responses).dropDuplicates(["response_id"])
-    pairs = materialize(history.checked_pairs(landed))
+    store_history(landed, dataset, quarantine, allow_empty)
+    return stores.price_history(spark, dataset).read()
+
+
+def store_history(
+    landed: DataFrame, dataset: str, quarantine: str, allow_empty: bool = False
+) -> DataFrame:
+    """The work of `load_history` on distinct responses. Returns every pair as it was checked."""
+    spark, pairs = landed.sparkSession, materialize(history.checked_pairs(landed))
     stores.history_quarantine(spark, quarantine).upsert(history.rejects(pairs))
-    table = stores.price_history(spark, dataset)
-    table.replace(history.price_rows(pairs), allow_empty)
-    return table.read()
+    stores.price_history(spark, dataset).replace(history.price_rows(pairs), allow_empty)
+    return pairs
 
 
 def quarantine_history(spark: SparkSession, responses: str, quarantine: str) -> DataFrame:
@@ -76,8 +83,14 @@ def ingest_quotes(
 ) -> DataFrame:
     """Upsert the prices of all good polls into the quote table, and report on every poll."""
     attempts = inputs.spread(inputs.QUOTE_RESPONSES.read(spark, responses))
+    return store_quotes(attempts, quotes, max_attempts)
+
+
+def store_quotes(attempts: DataFrame, quotes: str, max_attempts: int) -> DataFrame:
+    """The work of `ingest_quotes` on some landed attempts."""
     outcomes = materialize(polls.poll_outcomes(attempts, max_attempts))
-    stores.quotes(spark, quotes).upsert(polls.with_quote_date(outcomes.where(F.isnull("error"))))
+    good = polls.with_quote_date(outcomes.where(F.isnull("error")))
+    stores.quotes(attempts.sparkSession, quotes).upsert(good)
     return outcomes.select(*polls.QUOTE_COLUMNS, "error")
 
 

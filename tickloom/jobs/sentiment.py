@@ -12,7 +12,6 @@ from tickloom.operators.predictions import panel_of
 from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 from tickloom.sources.calls import land
-from tickloom.sources.folders import Folder
 
 _DOCUMENT_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -22,19 +21,27 @@ _DOCUMENT_FORMAT = {
 
 
 def read_texts(
-    spark: SparkSession, downloads: str, containers: Sequence[str] = CONTAINERS
+    spark: SparkSession,
+    downloads: str,
+    containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """The main text of every landed page."""
     landed = inputs.spread(inputs.PAGE_RESPONSES.read(spark, downloads))
-    return pages.extract_texts(landed, containers)
+    return pages.extract_texts(landed, containers, close_paragraphs)
 
 
 def read_articles(
-    spark: SparkSession, requests: str, downloads: str, containers: Sequence[str] = CONTAINERS
+    spark: SparkSession,
+    requests: str,
+    downloads: str,
+    containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """The distinct requests whose page was fetched, each with the page's `text`."""
     asked = pages.distinct_requests(inputs.ARTICLE_REQUESTS.read(spark, requests))
-    return pages.readable_requests(asked, read_texts(spark, downloads, containers))
+    texts = read_texts(spark, downloads, containers, close_paragraphs)
+    return pages.readable_requests(asked, texts)
 
 
 def read_replies(
@@ -44,11 +51,12 @@ def read_replies(
     answers: str,
     classifiers: str,
     containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """The full reply to every request, without storing anything."""
     return replies.ensemble_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        read_texts(spark, downloads, containers),
+        read_texts(spark, downloads, containers, close_paragraphs),
         inputs.spread(inputs.MODEL_RESPONSES.read(spark, answers)),
         panel_of(inputs.CLASSIFIERS.read(spark, classifiers)),
     )
@@ -62,9 +70,11 @@ def score_requests(
     classifiers: str,
     verdicts: str,
     containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """Let the classifiers vote on every valid request, store the verdicts, and report on all."""
-    scored = materialize(read_replies(spark, requests, downloads, answers, classifiers, containers))
+    landed = [requests, downloads, answers, classifiers]
+    scored = materialize(read_replies(spark, *landed, containers, close_paragraphs))
     items = replies.stored_items(scored).withColumn("month", utc_month("analysed_at"))
     stores.sentiment(spark, verdicts).upsert(items, precedence=["request_id"])
     return replies.summaries(scored)
@@ -78,9 +88,11 @@ def export_replies(
     classifiers: str,
     export: str,
     containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """Write one JSON document per request into the new folder `export`, and read them back."""
-    scored = read_replies(spark, requests, downloads, answers, classifiers, containers)
+    landed = [requests, downloads, answers, classifiers]
+    scored = read_replies(spark, *landed, containers, close_paragraphs)
     return _export(replies.documents(scored), export, replies.DOCUMENT_SCHEMA)
 
 
@@ -90,11 +102,12 @@ def answer_with_language_model(
     downloads: str,
     answers: str,
     containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """Reply to every request with the language model's landed text, or with an error."""
     return generation.generated_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        read_texts(spark, downloads, containers),
+        read_texts(spark, downloads, containers, close_paragraphs),
         inputs.LLM_RESPONSES.read(spark, answers),
     )
 
@@ -106,9 +119,11 @@ def export_generated_replies(
     answers: str,
     export: str,
     containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """Write the language model's replies as JSON into the new folder `export`; read them back."""
-    answered = answer_with_language_model(spark, requests, downloads, answers, containers)
+    landed = [requests, downloads, answers]
+    answered = answer_with_language_model(spark, *landed, containers, close_paragraphs)
     return _export(generation.documents(answered), export, generation.DOCUMENT_SCHEMA)
 
 
@@ -125,9 +140,8 @@ def request_missing_sentiment(
         inputs.COMPANY_KEYWORDS.read(spark, keywords),
         inputs.ARTICLE_REQUESTS.read(spark, requests),
     )
-    if Folder(spark, log).glob("*"):
-        logged = inputs.ARTICLE_REQUESTS.read(spark, log).select("url", "company").distinct()
-        missing = missing.join(logged, ["url", "company"], "left_anti")
+    logged = inputs.ARTICLE_REQUESTS.read_if_present(spark, log).select("url", "company").distinct()
+    missing = missing.join(logged, ["url", "company"], "left_anti")
     return land(missing.withColumn("requested_at", F.current_timestamp()), log, "request_id")
 
 

@@ -17,67 +17,78 @@ ACCEPTED, MALFORMED, CUT_OFF = "accepted", "malformed", "cut_off"
 # Which copy of a link is its first: the one polled first, or the one that arrived first.
 POLLING_ORDER = ("run_ts", "feed_ord", "response_id", "item_pos")
 ARRIVAL_ORDER = ("landed_at", "feed_ord", "response_id", "item_pos")
+# Within a single run ids are arbitrary, so feeds of equal place go by address.
+LISTING_ORDER = ("run_ts", "feed_ord", "feed_url", "item_pos")
 
 # 2^14 registers make a sketch of at most 16 KB, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def feed_items(responses: DataFrame, cut_off: bool = True) -> DataFrame:
-    """One row per item, with its response's columns. Copies of a response stay.
+def checked_items(responses: DataFrame, cut_off: bool = True) -> DataFrame:
+    """One row per item, with its response's columns and the `reason` for refusing it, if any.
 
     A feed is trusted up to its first `MALFORMED` item; the items after it are `CUT_OFF`. Without
-    `cut_off`, only the malformed items themselves are refused.
+    `cut_off`, only the malformed items themselves are refused. A response without items gives one
+    row with `item_pos` -1. Copies of a response stay.
     """
     carried = [name for name in responses.columns if name != "body"]
-    parsed = with_costly_columns(responses, feed=rss.parse_feed(F.col("body")))
-    listed = with_costly_columns(parsed, items=rss.items_of(F.col("feed")))
-    first_fault = F.array_position(F.transform("items", rss.is_malformed), True)
-    state = (
-        F.when(rss.is_malformed(F.col("item")), MALFORMED)
-        .when(F.col("first_fault").between(1, F.col("item_pos")) & F.lit(cut_off), CUT_OFF)
-        .otherwise(ACCEPTED)
-    )
+    is_faulty = F.transform("items", lambda item: rss.fault_of(item).isNotNull())
+    silence = (
+        F.when(F.isnull("body"), "fetch_failed")
+        .when(F.isnull("items"), "ill_formed")
+        .when(F.array_size("items") == 0, "no_items")
+    )
+    fault = rss.fault_of(F.col("item"))
+    cut = F.when(F.col("first_fault").between(1, F.col("item_pos")) & F.lit(cut_off), CUT_OFF)
+    state = F.coalesce(F.when(fault.isNotNull(), MALFORMED), cut, F.lit(ACCEPTED))
+    of_feed = {"first_fault": F.array_position(is_faulty, True), "silence": silence}
     return (
-        listed.withColumn("first_fault", first_fault)
-        .select(*carried, "first_fault", F.posexplode("items").alias("item_pos", "item"))
+        rss.with_items(responses)
+        .withColumns(of_feed)
+        .select(*carried, *of_feed, F.posexplode_outer("items").alias("item_pos", "item"))
         .select(
             *carried,
-            "item_pos",
+            F.coalesce("item_pos", F.lit(-1)).alias("item_pos"),
             "item.title",
             "item.link",
             F.col("item.pubDate").alias("pub_date"),
             "item.description",
-            state.alias("item_state"),
+            F.when(F.isnull("silence"), state).alias("item_state"),
+            F.coalesce("silence", fault, cut).alias("reason"),
         )
     )
 
 
+def feed_items(responses: DataFrame, cut_off: bool = True) -> DataFrame:
+    """The `checked_items` that are real items, each with its `item_state`."""
+    return checked_items(responses, cut_off).where(F.col("item_pos") >= 0).drop("reason")
+
+
 def accepted(items: DataFrame) -> DataFrame:
     """The items that may become articles."""
     return items.where(F.col("item_state") == ACCEPTED)
 
 
 def refused(items: DataFrame) -> DataFrame:
-    """The malformed and cut-off items, each once."""
-    return _each_once(items.where(F.col("item_state") != ACCEPTED))
+    """The `checked_items` that have a reason, each once, with the `run_date` of their run."""
+    return _each_once(items.dropna(subset="reason")).withColumn("run_date", utc_date("run_ts"))
+
+
+def first_copies(items: DataFrame, order: Sequence[str] = POLLING_ORDER) -> DataFrame:
+    """The first accepted copy of every link, with its `news_id`."""
+    return keep_first(accepted(items).withColumn("news_id", news_id("link")), ["news_id"], order)
 
 
-def unseen_items(
-    items: DataFrame, registry: DataFrame, order: Sequence[str] = POLLING_ORDER
-) -> DataFrame:
-    """The first accepted copy of every link that is not registered, with its `news_id`."""
-    identified = accepted(items).withColumn("news_id", news_id("link"))
-    first_copies = keep_first(identified, ["news_id"], order)
-    return first_copies.join(registry.select("news_id"), "news_id", "left_anti")
+def unseen_items(items: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `first_copies` of the links that are not registered."""
+    return first_copies(items).join(registry.select("news_id"), "news_id", "left_anti")
 
 
-def new_articles(
-    items: DataFrame, registry: DataFrame, order: Sequence[str] = POLLING_ORDER
-) -> DataFrame:
-    """The `unseen_items` as articles, whose `ingestion_ts` is the time that leads `order`."""
+def articles_of(items: DataFrame, order: Sequence[str] = POLLING_ORDER) -> DataFrame:
+    """The `first_copies` as articles, whose `ingestion_ts` is the time that leads `order`."""
     fields = dict.fromkeys(["title", "link", "pub_date", "description", "run_ts", *order])
     undated = F.col("pub_date") == ""
-    return unseen_items(items.select(*fields, "item_state"), registry, order).select(
+    return first_copies(items.select(*fields, "item_state"), order).select(
         "news_id",
         "title",
         "link",

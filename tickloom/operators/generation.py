@@ -56,7 +56,7 @@ def prompts(
 def generated_replies(requests: DataFrame, texts: DataFrame, responses: DataFrame) -> DataFrame:
     """One reply per distinct request: the model's unparsed text, or a 400 or 500 and why."""
     outputs = _newest(
-        _with_answer(responses).select(
+        with_answer(responses).select(
             "request_id",
             "response_id",
             F.col("answer").isNotNull().alias("generated"),
@@ -105,7 +105,7 @@ def documents(replies: DataFrame) -> DataFrame:
 
 def answer_labels(responses: DataFrame) -> DataFrame:
     """The `label` and `confidence` in the first JSON object of each request's newest answer."""
-    written = _with_answer(responses).withColumn("text", json_string(F.col("answer.generation")))
+    written = with_answer(responses).withColumn("text", json_string(F.col("answer.generation")))
     first_object = F.regexp_extract("text", r"\A[^{]*+(\{[^}]*+\})", 1)
     parsed = with_json(written, "opinion", first_object, OPINION).withColumns(
         {
@@ -131,7 +131,14 @@ def answer_labels(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_answer(responses: DataFrame) -> DataFrame:
+def calls_per_request(responses: DataFrame) -> DataFrame:
+    """How often each request was sent, and the last `landing` that answered it, if any did."""
+    answered_run = F.max(F.when(F.isnotnull("answer"), F.col("landing"))).alias("answered_run")
+    calls = F.count_distinct("response_id").cast("int").alias("model_calls")
+    return with_answer(responses).groupBy("request_id").agg(calls, answered_run)
+
+
+def with_answer(responses: DataFrame) -> DataFrame:
     """Add the parsed body as `answer`, which is null if the call failed."""
     body = F.when(F.col("fetch_error").isNull(), F.col("body"))
     return with_json(responses, "answer", body, ANSWER_BODY)

@@ -77,6 +77,13 @@ def price_rows(pairs: DataFrame) -> DataFrame:
     )
 
 
+def prices_per_symbol(pairs: DataFrame) -> DataFrame:
+    """How many `prices` each symbol has among the `checked_pairs`, and a `reason` if none."""
+    prices = F.count_if(F.isnull("reason"))
+    reason = F.when(prices == 0, F.min("reason"))
+    return pairs.groupBy("stock_name").agg(prices.alias("prices"), reason.alias("reason"))
+
+
 def rejects(pairs: DataFrame) -> DataFrame:
     """The refused `checked_pairs`, each once."""
     refused = pairs.where(F.col("reason").isNotNull())

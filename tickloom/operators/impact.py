@@ -1,5 +1,7 @@
 """What prices do around the news."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tickloom.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from tickloom.operators.market import with_market_return, with_sector
 from tickloom.operators.quotes import nse_prices
 from tickloom.operators.returns import by_date
-from tickloom.operators.sequences import nearest_observations, running
-from tickloom.operators.skew import salted_join
+from tickloom.operators.sequences import lane_widths, nearest_observations, running
+from tickloom.operators.skew import salted_join, sized_join
 from tickloom.operators.tagging import mentions
 from tickloom.session import materialize
 
@@ -41,8 +43,10 @@ def quote_reaction(
         distance = F.abs(micros_between(retrieved_at, quote["quote_ts"]))
         return F.when(distance <= within_hours * MICROS_PER_HOUR, quote)
 
+    prices = nse_prices(_near_mentions(quotes, mentioned, within_hours))
+    widths = lane_widths(quotes, "symbol", "quote_ts")
     moves = (
-        nearest_observations(probes, nse_prices(quotes), "symbol", "quote_ts", "price")
+        nearest_observations(probes, prices, "symbol", "quote_ts", "price", widths)
         .groupBy("event")
         .agg(
             F.min_by(if_near(F.col("before")), "quote_ts").alias("before"),
@@ -134,6 +138,48 @@ def next_day_fit(
     )
 
 
+def backtest(returns: DataFrame, sentiment: DataFrame, lookback_days: int = 7) -> DataFrame:
+    """Trade on the news, and follow the portfolio's value against the market's. There are no costs.
+
+    On each trading day a symbol is bought if the `lookback_days` before had more good news than
+    bad, and sold short if they had more bad. The position ends on the symbol's next trading day.
+    """
+    tone = _by_symbol_and_date(sentiment, "positive - negative AS tone")
+    by_day = Window.partitionBy("symbol").orderBy(F.unix_date("date"))
+    held = F.col("held")
+    days = (
+        returns.unionByName(tone, allowMissingColumns=True)
+        .withColumn("side", F.signum(F.sum("tone").over(by_day.rangeBetween(-lookback_days, -1))))
+        .where(F.isnull("tone"))
+        .withColumn("held", F.lag("side").over(by_day))
+        .groupBy("date")
+        .agg(
+            F.count_if(held > 0).alias("longs"),
+            F.count_if(held < 0).alias("shorts"),
+            F.avg(F.when(held != 0, held * F.col("daily_return"))).alias("strategy_return"),
+            F.avg("daily_return").alias("market_return"),
+        )
+        .where("longs + shorts > 0")
+    )
+    # One row per date, so the calendar bounds this window.
+    so_far = running(Window.orderBy("date"))
+    return days.select(
+        "*",
+        F.product(1 + F.col("strategy_return")).over(so_far).alias("strategy_value"),
+        F.product(1 + F.col("market_return")).over(so_far).alias("market_value"),
+    )
+
+
+def _near_mentions(quotes: DataFrame, mentioned: DataFrame, hours: int) -> DataFrame:
+    """The quotes of those days of a symbol that lie within `hours` of one of its mentions."""
+    day, reach = utc_date("retrieved_at"), math.ceil(hours / 24)
+    around = F.explode(F.sequence(F.date_sub(day, reach), F.date_add(day, reach))).alias("day")
+    symbol_day = F.struct("symbol", "day").alias("symbol_day")
+    needed = materialize(mentioned.select("symbol", around).select(symbol_day).distinct())
+    dated = quotes.withColumn("day", utc_date("quote_ts")).select(*quotes.columns, symbol_day)
+    return sized_join(dated, needed, "symbol_day", "quote_ts", needed.count()).drop("symbol_day")
+
+
 def _by_symbol_and_date(sentiment: DataFrame, *expressions: str) -> DataFrame:
     return sentiment.selectExpr("ticker AS symbol", "news_date AS date", *expressions)
 

@@ -37,6 +37,11 @@ def latest_per_url(downloads: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_last(downloads.select("url", *order, *columns), ["url"], order).drop(*order)
 
 
+def fetched_urls(downloads: DataFrame) -> DataFrame:
+    """Each `url` whose last download gave a page."""
+    return latest_per_url(downloads, _html().isNotNull().alias("ok")).where("ok").select("url")
+
+
 def with_page(requests: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
     """Add to each request the columns of `pages`, which has one row per `url`."""
     return salted_join(requests, pages, "url", "request_id", how)

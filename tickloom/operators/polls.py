@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import json_text, with_json
 from tickloom.functions.times import utc_date
-from tickloom.operators.sequences import equal_runs
+from tickloom.operators.sequences import equal_runs, lane_widths
 from tickloom.operators.skew import keep_last
 
 QUOTE_BODY = "struct<currentPrice: variant>"
@@ -57,23 +57,22 @@ def with_quote_date(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("quote_date", utc_date("quote_ts"))
 
 
-def outages(polls: DataFrame, min_polls: int = 2) -> DataFrame:
+def outages(attempts: DataFrame, min_polls: int = 2) -> DataFrame:
     """Each series of at least `min_polls` failed polls of a symbol, and when it recovered."""
-    marked = polls.select(
+    marked = poll_outcomes(attempts).select(
         "symbol",
         "quote_ts",
         F.col("error").isNotNull().alias("failed"),
         F.col("error").eqNullSafe(RETRIES_EXCEEDED).cast("long").alias("exhausted_polls"),
     )
-    return (
-        equal_runs(marked, ["symbol"], "quote_ts", "failed", totals=["exhausted_polls"])
-        .where(F.col("failed") & (F.col("length") >= min_polls))
-        .select(
-            "symbol",
-            "first_ts",
-            "last_ts",
-            F.col("length").alias("failed_polls"),
-            "exhausted_polls",
-            F.col("next_ts").alias("recovered_ts"),
-        )
+    widths = lane_widths(attempts, "symbol", "run_ts")
+    wanted = F.col("failed") & (F.col("length") >= min_polls)
+    runs = equal_runs(marked, ["symbol"], "quote_ts", "failed", widths, wanted, ["exhausted_polls"])
+    return runs.select(
+        "symbol",
+        "first_ts",
+        "last_ts",
+        F.col("length").alias("failed_polls"),
+        "exhausted_polls",
+        F.col("next_ts").alias("recovered_ts"),
     )

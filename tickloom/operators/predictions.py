@@ -27,9 +27,6 @@ BANDS = (
     ("low confidence", None, "<50% certainty"),
 )
 
-# The panel is configuration and becomes part of the plan. This guards against a wrong path.
-MAX_CLASSIFIERS = 256
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -59,10 +56,10 @@ Panel = Sequence[Classifier]
 
 
 def panel_of(classifiers: DataFrame) -> Panel:
-    """The classifiers in voting order."""
-    rows = classifiers.take(MAX_CLASSIFIERS + 1)
-    if not 1 <= len(rows) <= MAX_CLASSIFIERS:
-        raise ValueError(f"A panel has from 1 to {MAX_CLASSIFIERS} classifiers")
+    """The classifiers in voting order. They are configuration, and become part of the plan."""
+    rows = classifiers.collect()
+    if not rows:
+        raise ValueError("A panel needs at least one classifier")
     return sorted(map(Classifier.from_row, rows), key=lambda model: (model.order, model.name))
 
 
@@ -143,43 +140,45 @@ def label_audit(responses: DataFrame, panel: Panel) -> DataFrame:
 def with_results(requests: DataFrame, responses: DataFrame, panel: Panel) -> DataFrame:
     """Each distinct request with its `results`, one per classifier in voting order.
 
-    Requests and answers meet in one aggregation, which also drops repeated deliveries, and which
-    works on streams as well as on tables.
+    Requests and answers meet in one aggregation, which also drops repeated deliveries.
     """
-    details = [name for name in requests.columns if name != "request_id"]
-    asked = requests.select("request_id", F.lit(True).alias("_asked"), *details)
-    return (
-        asked.unionByName(decode(responses), allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(*[F.max(name).alias(name) for name in ["_asked", *details]], _latest_answers(panel))
-        .where("_asked")
-        .select(*requests.columns, _results(panel).alias("results"))
-    )
-
-
-def result_rows(ballots: DataFrame, *carry: Column | str) -> DataFrame:
-    """The output of `with_results` as one row per request and classifier."""
-    return ballots.select(*carry, F.inline("results"))
+    asked = requests.withColumn("_asked", F.lit(True))
+    entries = asked.unionByName(decode(responses), allowMissingColumns=True)
+    ballots = newest_answers(entries, panel, asked.drop("request_id").columns).where("_asked")
+    return ballots.select(*requests.columns, standard_results(panel).alias("results"))
 
 
-def _latest_answers(panel: Panel) -> Column:
-    """Aggregate: each classifier's newest answer, however many a request has received."""
-    answer = F.struct("raw_label", "raw_score", "error", "raw_response")
+def newest_answers(entries: DataFrame, panel: Panel, details: Sequence[str]) -> DataFrame:
+    """From requests and decoded answers: per request its `details` and the panel's `answers`."""
+    answer = F.struct("response_id", "raw_label", "raw_score", "error", "raw_response")
     newest = [
         F.max_by(answer, F.when(F.col("model_name") == model.name, F.col("response_id")))
         for model in panel
     ]
-    return F.array(*newest).alias("_answers")
+    known = [F.max(name).alias(name) for name in details]
+    return entries.groupBy("request_id").agg(*known, F.array(*newest).alias("answers"))
+
+
+def calls_per_request(responses: DataFrame) -> DataFrame:
+    """How many classifiers have given each request their `votes`, and in how many `model_calls`."""
+    voters = F.collect_set(F.when(F.isnull("error"), F.col("model_name")))
+    calls = F.count_distinct("response_id").cast("int").alias("model_calls")
+    return decode(responses).groupBy("request_id").agg(F.size(voters).alias("votes"), calls)
+
+
+def result_rows(ballots: DataFrame, *carry: Column | str) -> DataFrame:
+    """The output of `with_results` as one row per request and classifier."""
+    return ballots.select(*carry, F.inline("results"))
 
 
-def _results(panel: Panel) -> Column:
-    """The `_latest_answers` in standard form; a classifier without any answer has failed."""
+def standard_results(panel: Panel) -> Column:
+    """The `newest_answers` in standard form; a classifier without any answer has failed."""
     seats = [
         F.struct(
             F.lit(model.name),
             F.lit(model.order),
             F.lit(model.model_id),
-            model.standard_label(F.col("_answers")[place]["raw_label"]),
+            model.standard_label(F.col("answers")[place]["raw_label"]),
         )
         for place, model in enumerate(panel)
     ]
@@ -197,4 +196,4 @@ def _results(panel: Panel) -> Column:
             answer["raw_response"].alias("raw_response"),
         )
 
-    return F.zip_with(F.array(*seats).cast(f"array<{seat_type}>"), "_answers", result)
+    return F.zip_with(F.array(*seats).cast(f"array<{seat_type}>"), "answers", result)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import usable_price
 from tickloom.functions.parsing import with_costly_columns
 from tickloom.functions.times import micros_between, seconds_between, utc_date
-from tickloom.operators.sequences import equal_runs, with_previous
+from tickloom.operators.sequences import equal_runs, lane_widths, with_previous
 
 # The estimated quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
@@ -75,7 +75,7 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     stood_for = micros_between("previous.quote_ts", "quote_ts")
     weighted = F.try_divide(F.sum(F.col("previous.price") * stood_for), F.sum(stood_for))
     return (
-        with_previous(exchange_prices(quotes), bar, "quote_ts", "price")
+        with_previous(exchange_prices(quotes), bar, "quote_ts", "price", _lanes(quotes))
         .groupBy(*bar)
         .agg(*bar_measures(), F.coalesce(weighted, F.max("price")).alias("time_weighted_price"))
     )
@@ -109,17 +109,15 @@ def spread_quantiles(quotes: DataFrame) -> DataFrame:
 
 def stale_runs(quotes: DataFrame, min_quotes: int = 4) -> DataFrame:
     """Stretches in which an exchange gave the same price at least `min_quotes` times in a row."""
-    return (
-        equal_runs(exchange_prices(quotes), ["symbol", "exchange"], "quote_ts", "price")
-        .where(F.col("length") >= min_quotes)
-        .selectExpr("symbol", "exchange", "first_ts", "last_ts", "length AS quotes", "price")
-    )
+    series, wanted = ["symbol", "exchange"], F.col("length") >= min_quotes
+    runs = equal_runs(exchange_prices(quotes), series, "quote_ts", "price", _lanes(quotes), wanted)
+    return runs.selectExpr(*series, "first_ts", "last_ts", "length AS quotes", "price")
 
 
 def price_jumps(prices: DataFrame, threshold: float) -> DataFrame:
     """The `nse_prices` that differ from the symbol's previous one by more than `threshold`."""
     return (
-        with_previous(prices, ["symbol"], "quote_ts", "price")
+        with_previous(prices, ["symbol"], "quote_ts", "price", _lanes(prices))
         .selectExpr(
             "symbol",
             "quote_ts",
@@ -152,6 +150,10 @@ def reconcile(quotes: DataFrame, prices: DataFrame, tolerance: float = 0.01) ->
     )
 
 
+def _lanes(quotes: DataFrame) -> DataFrame:
+    return lane_widths(quotes, "symbol", "quote_ts")
+
+
 def _time_of(price: str) -> Column:
     """`quote_ts` where the column `price` has a value, else null."""
     return F.when(F.col(price).isNotNull(), F.col("quote_ts"))

@@ -97,8 +97,8 @@ def monthly_summary(prices: DataFrame) -> DataFrame:
 def trend_signals(prices: DataFrame) -> DataFrame:
     """Exponential averages, their MACD and its signal line, and the days on which those cross.
 
-    Each average builds on the one before, which no window function expresses. Tasks stream
-    through their sorted rows holding three numbers, never a whole series.
+    Each average builds on the one before, which no window function expresses, so pandas computes
+    them for a batch of whole symbols at a time.
     """
     averages = (
         prices.select("symbol", "date", "price")
@@ -125,17 +125,26 @@ def trend_signals(prices: DataFrame) -> DataFrame:
 
 
 def _follow_averages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    fast_step, slow_step, signal_step = (2 / (n + 1) for n in (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN))
-    current, fast, slow, signal = None, 0.0, 0.0, 0.0
+    """A batch may end within a symbol, so its last symbol waits for the next."""
+    waiting = None
     for batch in batches:
-        states = []
-        for symbol, price in zip(batch["symbol"].tolist(), batch["price"].tolist(), strict=True):
-            if symbol != current:
-                current, fast, slow, signal = symbol, price, price, 0.0
-            previous_lead = fast - slow - signal
-            fast += fast_step * (price - fast)
-            slow += slow_step * (price - slow)
-            signal += signal_step * (fast - slow - signal)
-            states.append((fast, slow, signal, previous_lead))
-        columns = ["ema_12", "ema_26", "signal_line", "previous_lead"]
-        yield batch[["symbol", "date"]].join(pd.DataFrame(states, batch.index, columns))
+        rows = pd.concat([waiting, batch], ignore_index=True)
+        is_last = rows["symbol"] == rows["symbol"].iat[-1]
+        waiting = rows[is_last]
+        if not is_last.all():
+            yield _with_averages(rows[~is_last])
+    if waiting is not None:
+        yield _with_averages(waiting)
+
+
+def _with_averages(rows: pd.DataFrame) -> pd.DataFrame:
+    def smoothed(values: pd.Series, span: int) -> pd.Series:
+        by_symbol = values.groupby(rows["symbol"], sort=False)
+        return by_symbol.ewm(span=span, adjust=False).mean().droplevel(0)
+
+    fast, slow = smoothed(rows["price"], FAST_SPAN), smoothed(rows["price"], SLOW_SPAN)
+    signal = smoothed(fast - slow, SIGNAL_SPAN)
+    previous_lead = (fast - slow - signal).groupby(rows["symbol"]).shift(fill_value=0.0)
+    return rows[["symbol", "date"]].assign(
+        ema_12=fast, ema_26=slow, signal_line=signal, previous_lead=previous_lead
+    )

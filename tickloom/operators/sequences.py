@@ -1,8 +1,8 @@
 """Order-dependent operators for time series in which one key may hold most of the rows.
 
-A window per key would send a hot key to a single task. These operators first work within each
-minute of a key, and then stitch the minutes together from at most two rows each. The results
-are those of the plain window. Times must be unique within a key.
+A window per key would send a hot key to a single task. These operators cut hot keys into lanes of
+time, shuffle the rows once, by key and lane, and stitch the lanes from a few rows each. Other keys
+are a single lane. The results are those of the plain window. Times must be unique within a key.
 """
 
 from collections.abc import Sequence
@@ -10,84 +10,90 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROS_PER_MINUTE, time_slot
+from tickloom.functions.times import MICROS_PER_DAY
+from tickloom.session import materialize
 
+LANE_ROWS = 100_000
+# This bounds a broadcast. Any key beyond these holds too small a share of the rows to matter.
+_MOST_HOT_KEYS = 100_000
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+
+def lane_widths(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The hot keys, each with the time that holds about `LANE_ROWS` of its rows, a day at most.
+
+    This reads two columns and shuffles only counts, so give it the rows before any parsing.
+    """
+    micros = F.unix_micros(time)
+    span = F.max(micros) - F.min(micros) + 1
+    width = F.least(F.ceil(span / F.count("*") * LANE_ROWS), F.lit(MICROS_PER_DAY))
+    keys = rows.groupBy(key).agg(F.count("*").alias("_rows"), width.alias("_width"))
+    hot = keys.where(F.col("_rows") > LANE_ROWS).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS)
+    return materialize(hot.select(key, "_width"))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, widths: DataFrame
+) -> DataFrame:
     """Add `previous`: a struct of the `time` and `value` of the key's preceding row, or null."""
-    observation = F.struct(time, value)
-    within_minute = Window.partitionBy(*keys, "_lane").orderBy(time)
-    local = rows.withColumn("_lane", time_slot(time, MICROS_PER_MINUTE)).select(
-        "*",
-        F.lag(observation).over(within_minute).alias("previous"),
-        F.lead(time).over(within_minute).alias("_next_ts"),
+    laned = _with_lane(rows.withColumn("_seen", F.struct(time, value)), time, widths)
+    previous = F.lag("_seen").over(Window.partitionBy(*keys, "_lane").orderBy(time))
+    return (
+        _with_guests(laned, keys, time)
+        .withColumn("previous", previous)
+        .where(F.isnull("_guest"))
+        .select(*rows.columns, "previous")
     )
-    is_inner = F.col("previous").isNotNull() & F.col("_next_ts").isNotNull()
-    across_minutes = Window.partitionBy(*keys, _stitching_lane(is_inner)).orderBy(time)
-    previous = F.coalesce("previous", F.lag(observation).over(across_minutes))
-    return local.select(*rows.columns, previous.alias("previous"))
 
 
 def equal_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, totals: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    widths: DataFrame,
+    wanted: Column,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per longest series of a key's consecutive rows with the same non-null `value`.
+    """The `wanted` among the longest series of a key's rows with the same non-null `value`.
 
     Gives the keys, `value`, `first_ts`, `last_ts`, the `length`, the sum of each column in
     `totals`, and `next_ts`, the time of the row that ended the run (null if none did).
     """
     summed = ["length", *totals]
-    single_rows = rows.select(
+    single_rows = _with_lane(rows, time, widths).select(
         *keys,
+        "_lane",
         value,
         *totals,
         F.lit(1).alias("length"),
         F.col(time).alias("first_ts"),
         F.col(time).alias("last_ts"),
         F.lit(None).cast("timestamp").alias("next_ts"),
-        time_slot(time, MICROS_PER_MINUTE).alias("_lane"),
     )
-    local = _join_runs(single_rows, keys, value, summed)
+    # A lane's inner runs are complete and stay apart; its first and last meet in the null lane.
     is_inner = (F.col("_run") > 1) & F.col("next_ts").isNotNull()
-    stitched = _join_runs(local.withColumn("_lane", _stitching_lane(is_inner)), keys, value, summed)
-    return stitched.drop("_lane", "_run")
+    local = _join_runs(single_rows, keys, value, summed).where(wanted | ~is_inner)
+    regrouped = local.withColumn("_lane", F.when(is_inner, F.col("_lane")))
+    return _join_runs(regrouped, keys, value, summed).where(wanted).drop("_lane", "_run")
 
 
 def nearest_observations(
-    probes: DataFrame, series: DataFrame, key: str, time: str, value: str
+    probes: DataFrame, series: DataFrame, key: str, time: str, value: str, widths: DataFrame
 ) -> DataFrame:
     """As-of join in both directions.
 
     Adds to each probe `before`, the last row of `series` with its key at or before its time,
     and `after`, the first at or after it. Each is a struct of `time` and `value`, or null.
-    Both inputs are read twice, and probes should not repeat.
     """
-    timeline = (
-        series.select(key, time, F.struct(time, value).alias("_seen"))
-        .unionByName(probes, allowMissingColumns=True)
-        .withColumn("_minute", time_slot(time, MICROS_PER_MINUTE))
-    )
-    is_probe = F.col("_seen").isNull()
-    minutes = timeline.groupBy(key, "_minute").agg(
-        F.min("_seen").alias("_first"),
-        F.max("_seen").alias("_last"),
-        F.bool_or(is_probe).alias("_probed"),
-    )
-    other_minutes = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    surroundings = minutes.select(
-        key,
-        "_minute",
-        "_probed",
-        F.max("_last").over(other_minutes.orderBy("_minute")).alias("_earlier"),
-        F.min("_first").over(other_minutes.orderBy(F.desc("_minute"))).alias("_later"),
-    ).where("_probed")
-    own_minute = Window.partitionBy(key, "_minute")
-    before = F.coalesce(F.max("_seen").over(own_minute.orderBy(time)), "_earlier")
-    after = F.coalesce(F.min("_seen").over(own_minute.orderBy(F.desc(time))), "_later")
+    observed = series.select(key, time, F.struct(time, value).alias("_seen"))
+    timeline = _with_lane(observed.unionByName(probes, allowMissingColumns=True), time, widths)
+    lane = Window.partitionBy(key, "_lane")
+    before = F.max("_seen").over(lane.orderBy(time))
+    after = F.min("_seen").over(lane.orderBy(F.desc(time)))
     return (
-        timeline.join(surroundings, [key, "_minute"])
+        _with_guests(timeline, [key], time)
         .withColumns({"before": before, "after": after})
-        .where(is_probe)
+        .where(F.isnull("_seen"))
         .select(*probes.columns, "before", "after")
     )
 
@@ -97,9 +103,28 @@ def running(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _stitching_lane(is_inner: Column) -> Column:
-    """Inner rows stay in their minute; the first and last of all minutes meet in the null lane."""
-    return F.when(is_inner, F.col("_lane"))
+def _with_lane(rows: DataFrame, time: str, widths: DataFrame) -> DataFrame:
+    """Add `_lane`, which rises with time for a hot key and is null for any other."""
+    sized = rows.join(F.broadcast(widths), widths.columns[0], "left")
+    return sized.withColumn("_lane", F.floor(F.unix_micros(time) / F.col("_width"))).drop("_width")
+
+
+def _with_guests(laned: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add to each lane, as `_guest` rows, the last `_seen` before it and the first after it."""
+    edges = (
+        laned.dropna(subset="_lane")
+        .groupBy(*keys, "_lane")
+        .agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    )
+    other_lanes = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max("_last").over(other_lanes.orderBy("_lane"))
+    later = F.min("_first").over(other_lanes.orderBy(F.desc("_lane")))
+    guests = (
+        edges.withColumn("_around", F.array(earlier, later))
+        .select(*keys, "_lane", F.explode(F.array_compact("_around")).alias("_seen"))
+        .withColumns({time: F.col("_seen")[time], "_guest": F.lit(True)})
+    )
+    return laned.unionByName(guests, allowMissingColumns=True)
 
 
 def _join_runs(

@@ -53,6 +53,17 @@ def sized_join(
     return salted_join(rows, lookup, key, spread_by, how)
 
 
+def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose short, unique `key` the large `table` lacks. `rows` is read several times.
+
+    While the rows are few, their keys sift the table where it lies, so that it is not shuffled.
+    """
+    known = table.select(key)
+    if rows.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known.join(F.broadcast(rows.select(key)), key, "left_semi"))
+    return rows.join(known, key, "left_anti")
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

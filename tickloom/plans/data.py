@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.markup import CONTAINERS
 from tickloom.jobs.sentiment import read_texts
-from tickloom.operators import companies, feeds, history, polls, predictions, voting
+from tickloom.operators import companies, feeds, history, predictions, voting
 from tickloom.sources import inputs
 from tickloom.sources.inputs import Input
 
@@ -46,10 +46,6 @@ class DataFolder:
         """One price per symbol and date."""
         return history.daily_prices(self.read_to_parse(inputs.HISTORY_RESPONSES))
 
-    def poll_outcomes(self) -> DataFrame:
-        """The outcome of every quote poll."""
-        return polls.poll_outcomes(self.read_to_parse(inputs.QUOTE_RESPONSES))
-
     def feed_items(self) -> DataFrame:
         """The items of every landed feed."""
         return feeds.feed_items(self.read_to_parse(inputs.FEED_RESPONSES))
@@ -58,9 +54,12 @@ class DataFolder:
         """The registered articles."""
         return self.read_to_parse(inputs.NEWS_REGISTRY)
 
-    def page_texts(self, containers: Sequence[str] = CONTAINERS) -> DataFrame:
+    def page_texts(
+        self, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
+    ) -> DataFrame:
         """The main text of every downloaded page."""
-        return read_texts(self.spark, inputs.PAGE_RESPONSES.path_in(self.path), containers)
+        downloads = inputs.PAGE_RESPONSES.path_in(self.path)
+        return read_texts(self.spark, downloads, containers, close_paragraphs)
 
     def ballots(self) -> DataFrame:
         """Every distinct request with its classifiers' results."""

@@ -19,6 +19,13 @@ def rss_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_items(responses).select(*origin, *fields, "item_state")
 
 
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the downloads that gave no items and the items that were refused, and say why."""
+    folder = work_folder(spark, "feed-quarantine")
+    refused = jobs.quarantine_feeds(spark, FEED_RESPONSES.path_in(data_dir), folder)
+    return refused.select("response_id", "item_pos", "feed_url", "run_ts", "status_code", "reason")
+
+
 def news_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an ingest without writing: the links it would add, and where each first appeared."""
     data = DataFolder(spark, data_dir)

@@ -35,7 +35,7 @@ def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a symbol's polls failed again and again, and when it recovered."""
-    return polls.outages(DataFolder(spark, data_dir).poll_outcomes())
+    return polls.outages(DataFolder(spark, data_dir).read_to_parse(QUOTE_RESPONSES))
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

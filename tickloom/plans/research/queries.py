@@ -63,6 +63,12 @@ def sentiment_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.next_day_fit(daily, data.daily_sentiment(), data.read(inputs.LISTINGS))
 
 
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How buying after good news and selling short after bad would have done against the market."""
+    data = DataFolder(spark, data_dir)
+    return impact.backtest(returns.with_return(data.daily_prices()), data.daily_sentiment())
+
+
 def company_daily_panel(spark: SparkSession, data_dir: str, panel: str | None = None) -> DataFrame:
     """Publish price, return, news volume and sentiment per symbol and trading day.
 

@@ -11,7 +11,7 @@ from tickloom.learning import sentiment as learning
 from tickloom.operators import evaluation, generation, pages, predictions, replies, voting
 from tickloom.plans.data import DataFolder
 from tickloom.session import work_folder
-from tickloom.sources import stores
+from tickloom.sources import recordings, stores
 from tickloom.sources.inputs import (
     ARTICLE_REQUESTS,
     CLASSIFIERS,
@@ -25,16 +25,19 @@ ENSEMBLE_INPUTS = (ARTICLE_REQUESTS, PAGE_RESPONSES, MODEL_RESPONSES, CLASSIFIER
 
 def article_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each requested page from the recording, and sort out requests that can't be scored."""
-    recorded = DataFolder(spark, data_dir).locate(ARTICLE_REQUESTS, PAGE_RESPONSES)
-    out = work_folder(spark, "pages")
-    return fetching.replay_pages(spark, *recorded, f"{out}/log", f"{out}/requests")
+    requests, out = ARTICLE_REQUESTS.path_in(data_dir), work_folder(spark, "pages")
+    recording = recordings.pages(DataFolder(spark, data_dir).read(PAGE_RESPONSES))
+    return fetching.fetch_pages(spark, requests, f"{out}/log", f"{out}/requests", recording)
 
 
 def article_text(
-    spark: SparkSession, data_dir: str, containers: Sequence[str] = CONTAINERS
+    spark: SparkSession,
+    data_dir: str,
+    containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
 ) -> DataFrame:
     """The main text of every page, from the first of `containers` it has or else its title."""
-    texts = DataFolder(spark, data_dir).page_texts(containers)
+    texts = DataFolder(spark, data_dir).page_texts(containers, close_paragraphs)
     return pages.latest_per_url(texts, "text_source", "text")
 
 

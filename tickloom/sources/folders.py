@@ -1,7 +1,9 @@
-"""Folder listings and small text files, on any file system that Spark can reach."""
+"""Folder listings, moves and small text files, on any file system that Spark can reach."""
 
-import re
+import copy
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,24 +13,28 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._to_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        """The relative paths under this folder that match `pattern`, sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._to_path(self._root, pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    def child(self, name: str) -> "Folder":
+        """The folder `name` under this one."""
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
-    def last_number(self, prefix: str) -> int:
-        """The highest N among the entries named `prefix` + N, or 0 without any."""
-        numbered = (re.fullmatch(rf"{re.escape(prefix)}(\d+)", name) for name in self.glob("*"))
-        return max((int(match[1]) for match in numbered if match), default=0)
+    def has(self, name: str = "") -> bool:
+        """Whether the entry `name` exists, or without a name the folder itself."""
+        return self._files.exists(self._at(name))
+
+    def names(self) -> list[str]:
+        """The entries that Parquet readers see, sorted: those not starting with `_` or `.`."""
+        entries = self._files.listStatus(self._at("")) if self.has() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of the file `name`."""
-        stream = self._files.open(self._to_path(self._root, name))
+        stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,16 +42,58 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make the file `name` appear with all of `text` at once. It must not exist yet."""
-        draft = self._to_path(self._root, f"_draft-{uuid.uuid4().hex}")
-        target = self._to_path(self._root, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, target: str) -> None:
+        """Give the entry `name` the path `target`, which must not exist yet."""
+        path = self._to_path(target)
+        if self._files.exists(path):
+            raise FileExistsError(target)
+        if not (self._files.mkdirs(path.getParent()) and self._files.rename(self._at(name), path)):
+            raise OSError(f"Could not move {self.path}/{name} to {target}")
+
+    def merge_into(self, target: "Folder") -> None:
+        """Move the entries into `target`, and those of subfolders that both have into these."""
+        for name in self.names():
+            if target.has(name):
+                self.child(name).merge_into(target.child(name))
+            else:
+                self.move(name, f"{target.path}/{name}")
 
     def discard(self, name: str) -> None:
-        """Remove the subfolder `name`, which the caller has just created."""
-        self._files.delete(self._to_path(self._root, name), True)
+        """Remove the entry `name`, which the caller has created in this run."""
+        self._files.delete(self._at(name), True)
+
+    def _at(self, name: str) -> Any:
+        return self._to_path(f"{self.path}/{name}")
+
+
+class Note:
+    """A file that describes work in progress, so that the next run can finish it after a stop."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name, self._is_own = folder, name, False
+
+    def post(self, content: Any) -> None:
+        """Put up the note. There must be none yet."""
+        self._folder.create_text(self._name, json.dumps(content))
+        self._is_own = True
+
+    def read(self) -> Any:
+        """What the note says, or None without one."""
+        is_up = self._folder.has(self._name)
+        return json.loads(self._folder.read_text(self._name)) if is_up else None
+
+    def withdraw(self) -> None:
+        """Take the note down. One that an earlier run left is kept as a record of its stop."""
+        if self._is_own:
+            self._folder.discard(self._name)
+        else:
+            self._folder.move(self._name, f"{self._folder.path}/_settled-{uuid.uuid4().hex}")
+        self._is_own = False

@@ -8,13 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder
+from tickloom.sources.tables import writes_beside
+
 
 @dataclass(frozen=True)
 class Input:
-    """A kind of input: its usual name and its schema."""
+    """A kind of input: its usual name, its schema, and any condition for a row to count."""
 
     name: str
     schema: str
+    condition: str = "true"
 
     def path_in(self, data_dir: str) -> str:
         """Where this input lies in a folder that holds all of them under their names."""
@@ -22,12 +26,21 @@ class Input:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows of the file `path`, or of all files under it. Folder names carry no columns."""
-        return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        rows = spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        return rows.where(self.condition)
+
+    def read_if_present(self, spark: SparkSession, path: str) -> DataFrame:
+        """Like `read`, but a log that does not exist yet is empty."""
+        if Folder(spark, path).has():
+            return self.read(spark, str(path))
+        return spark.createDataFrame([], self.schema).limit(0)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The files that arrive anywhere under `path`, oldest first, as a stream."""
+        if writes_beside(spark, path).has():
+            raise ValueError(f"{path} is a table; its rewritten files would arrive a second time")
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,6 +78,8 @@ QUOTE_RESPONSES = Input(
 QUOTE_STORE = Input(
     "quote_store",
     "symbol string, quote_ts timestamp, bse_price string, nse_price string, last_updated timestamp",
+    # The quote table marks a withdrawn quote in this way.
+    condition="last_updated IS NOT NULL",
 )
 FEED_RESPONSES = Input(
     "feed_responses",

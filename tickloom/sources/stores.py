@@ -54,12 +54,14 @@ def news_archive(spark: SparkSession, path: str) -> Table:
 
 
 def news_quarantine(spark: SparkSession, path: str) -> KeyedTable:
-    """The feed items that were malformed, or cut off by a malformed one."""
+    """The downloads without items (`item_pos` -1) and the refused items, each with its reason."""
     schema = (
-        "response_id bigint, item_pos int, feed_url string, run_ts timestamp, title string, "
-        "link string, pub_date string, description string, item_state string"
+        "response_id bigint, item_pos int, feed_url string, run_ts timestamp, status_code int, "
+        "reason string, title string, link string, pub_date string, description string, "
+        "item_state string, run_date date"
     )
-    return KeyedTable(spark, path, schema, key=["response_id", "item_pos"])
+    key = ["response_id", "item_pos"]
+    return KeyedTable(spark, path, schema, key, partition_by=["run_date"])
 
 
 def link_sketches(spark: SparkSession, path: str) -> KeyedTable:
@@ -101,12 +103,13 @@ def company_panel(spark: SparkSession, path: str) -> Table:
 
 
 def hourly_bars(spark: SparkSession, path: str) -> KeyedTable:
-    """Open, high, low and close per symbol and hour."""
+    """Open, high, low and close per symbol and hour, with what it takes to merge more quotes."""
     schema = (
         "symbol string, hour_start timestamp, quotes bigint, open_price double, high_price double, "
-        "low_price double, close_price double, month date"
+        "low_price double, close_price double, open_ts timestamp, close_ts timestamp, "
+        "batch_id bigint, day date"
     )
-    return KeyedTable(spark, path, schema, key=["symbol", "hour_start"], partition_by=["month"])
+    return KeyedTable(spark, path, schema, key=["symbol", "hour_start"], partition_by=["day"])
 
 
 def price_alerts(spark: SparkSession, path: str) -> KeyedTable:
@@ -128,6 +131,19 @@ def live_verdicts(spark: SparkSession, path: str) -> KeyedTable:
     """Each request's verdict on the votes received so far."""
     schema = (
         "request_id bigint, url string, votes int, final_label string, final_score double, "
-        "final_confidence string, month date"
+        "final_confidence string, day date"
     )
-    return KeyedTable(spark, path, schema, key=["request_id"], partition_by=["month"])
+    return KeyedTable(spark, path, schema, key=["request_id"], partition_by=["day"])
+
+
+def ballots(spark: SparkSession, path: str) -> KeyedTable:
+    """Each classifier's newest answer per request. `url` is null until the request has come."""
+    schema = """
+        request_id bigint, url string, day date,
+        answers array<struct<
+            response_id: bigint, raw_label: string, raw_score: double, error: string,
+            raw_response: string
+        >>,
+        block int
+    """
+    return KeyedTable(spark, path, schema, key=["request_id"], partition_by=["block"])

@@ -1,29 +1,32 @@
-"""Parquet output tables that a stopped job cannot damage.
+"""Output tables: plain Parquet folders that hold exactly their current rows.
 
-Spark's own overwrite empties a folder before it has the new rows, and its append shows a
-half-committed job to readers. Here every write goes to a new folder `batch=N`, and takes effect
-when a list of the table's current folders appears under `_versions`. Earlier data is never
-modified or removed; `Table.superseded` names what a retention policy may expire.
+Spark's own overwrite empties a folder before it has the new rows. Here a write goes to the folder
+`<table>.writes` beside the table, and is moved in once it is complete. A note lists the moves
+first, so if a job stops among them, the next one that opens the table finishes them.
 
-A table has one writer at a time.
+Files that a write replaces are not deleted. They stay under `<table>.writes/<time>/old`, from
+where they can be restored, until their owner expires them. One job at a time may open a table.
 """
 
-import json
-from collections import Counter
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from tickloom.operators.skew import keep_last
 from tickloom.session import materialize
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, Note
 
+# How Spark spells a null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def partition_of(folder: str) -> str:
-    """'year=2025/month=1' for the folder 'batch=7/year=2025/month=1'."""
-    return folder.partition("/")[2]
+
+def writes_beside(spark: SparkSession, path: str) -> Folder:
+    """Where the table at `path` prepares its writes and keeps what they replaced."""
+    return Folder(spark, f"{str(path).rstrip('/')}.writes")
 
 
 class Table:
@@ -35,85 +38,126 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.writes = writes_beside(spark, path)
         self._root = Folder(spark, path)
-        self._versions = Folder(spark, f"{self._root.path}/_versions")
-
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, oldest first, relative to the table's path."""
-        version = self._versions.last_number("v")
-        if version:
-            return json.loads(self._versions.read_text(f"v{version}"))
-        # Taking somebody else's data for an empty table would ingest everything again.
-        if any(not name.startswith(("batch=", "_", ".")) for name in self._root.glob("*")):
-            raise ValueError(f"{self._root.path} holds files but is not a table")
-        return []
+        self._pending = Note(self.writes, "_pending")
+        self._is_checked = False
+
+    def entries(self) -> list[str]:
+        """The files or partition folders at the top of the table."""
+        self._finish_pending()
+        names = self._root.names()
+        expected = f"{self.partition_by[0]}=*" if self.partition_by else "*.parquet"
+        if not all(fnmatch(name, expected) for name in names):
+            raise ValueError(f"{self._root.path} holds files but is not a table of this layout")
+        self._is_checked = True
+        return names
 
     def superseded(self) -> list[str]:
-        """The folders that replaced or abandoned writes left behind."""
-        return sorted(set(self._leaves("batch=*")) - set(self.folders()))
-
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or those of `folders`. A table that does not exist yet has none."""
-        return self.scan(folders).select(*self.schema.names)
-
-    def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Every stored row of the current folders, or of `folders`, with its `batch`."""
-        folders = self.folders() if folders is None else folders
-        schema = StructType([*self.schema]).add("batch", "long")
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._root.path)
-        return reader.parquet(*[f"{self._root.path}/{folder}" for folder in folders])
+        """The folders that replaced files and abandoned writes are in. They may be expired."""
+        self._finish_pending()
+        return [f"{self.writes.path}/{name}" for name in self.writes.names()]
+
+    def partition(self) -> Column:
+        """The folder that a row belongs in, such as 'year=2025/month=1'; '' in a flat table."""
+        levels = [
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", *levels).alias("partition")
+
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The folders that `rows` belong in, as `read` takes them."""
+        if not self.partition_by:
+            return None
+        return sorted(name for (name,) in rows.select(self.partition()).distinct().collect())
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some folders or files. What does not exist yet has none."""
+        return self.scan(parts).select(*self.schema.names)
+
+    def scan(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, with each row's `_file` relative to the table, and its `_file_bytes`."""
+        self._open()
+        return self._scan(self._root, [*filter(self._root.has, [""] if parts is None else parts)])
 
     def append(self, rows: DataFrame) -> bool:
         """Add `rows`, and say whether there were any."""
-        current = self.folders()
-        added = self.stage(self._in_even_files(rows))
-        if added:
-            self.publish([*current, *added])
-        return bool(added)
+        return self._write(rows, replacing=[])
 
     def replace(self, rows: DataFrame, allow_empty: bool = True) -> bool:
         """Make `rows` the whole table, and say whether there were any.
 
         Without rows, the table is emptied only if `allow_empty`.
         """
-        current = self.folders()
-        written = self.stage(self._in_even_files(rows))
-        if written or (allow_empty and current):
-            self.publish(written)
-        return bool(written)
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write `rows` as a new batch that readers do not see yet, and list its folders."""
-        batch = f"batch={self._root.last_number('batch=') + 1}"
-        declared = rows.select(*self.schema.names).to(self.schema)
-        declared.write.parquet(f"{self._root.path}/{batch}", partitionBy=self.partition_by)
-        folders = self._leaves(batch)
-        if folders and (self.partition_by or not self.scan(folders).isEmpty()):
-            return folders
-        self._root.discard(batch)
-        return []
-
-    def publish(self, folders: Sequence[str]) -> None:
-        """Make `folders` the table's content, in one step."""
-        version = self._versions.last_number("v") + 1
-        self._versions.create_text(f"v{version}", json.dumps(list(folders), indent=0))
-
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files, while still splitting a large one."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _leaves(self, batch: str) -> list[str]:
-        return self._root.glob("/".join([batch, *[f"{name}=*" for name in self.partition_by]]))
+        current = self.entries()
+        written = self._write(rows, replacing=current)
+        if current and allow_empty and not written:
+            self.publish(_new_write(), current)
+        return written
+
+    def stage(self, rows: DataFrame) -> str | None:
+        """Write `rows` beside the table, and give that write's name; None if there were none."""
+        write = _new_write()
+        staged = self.writes.child(f"{write}/new")
+        self._declared(rows).write.parquet(staged.path, partitionBy=self.partition_by)
+        if staged.names() and (self.partition_by or not self.read_staged(write).isEmpty()):
+            return write
+        self.writes.discard(write)
+        return None
+
+    def read_staged(self, write: str) -> DataFrame:
+        """The rows of a write that is not published yet."""
+        return self._scan(self.writes.child(f"{write}/new"), [""]).select(*self.schema.names)
+
+    def publish(self, write: str, replacing: Sequence[str] = ()) -> None:
+        """Move a write that this run has staged into the table, in place of some of its parts."""
+        self._open()
+        self._pending.post({"write": write, "replacing": list(replacing)})
+        self._finish_pending()
+        self.writes.discard(f"{write}/new" if replacing else write)
+
+    def _open(self) -> None:
+        """Finish any stopped write. The layout is checked once, as that lists the whole top."""
+        self._finish_pending()
+        if not self._is_checked:
+            self.entries()
+
+    def _finish_pending(self) -> None:
+        if (plan := self._pending.read()) is None:
+            return
+        replaced = self.writes.child(f"{plan['write']}/old")
+        for part in plan["replacing"]:
+            if not replaced.has(part):
+                self._root.move(part, f"{replaced.path}/{part}")
+        self.writes.child(f"{plan['write']}/new").merge_into(self._root)
+        self._pending.withdraw()
+
+    def _write(self, rows: DataFrame, replacing: Sequence[str]) -> bool:
+        # This gathers each partition's rows into few files, while still splitting a large one.
+        even = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if write := self.stage(even):
+            self.publish(write, replacing)
+        return bool(write)
+
+    def _scan(self, folder: Folder, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            nothing = self.spark.createDataFrame([], self.schema).limit(0)
+            return nothing.selectExpr("*", "'' AS _file", "0L AS _file_bytes")
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
+        file = F.concat_ws("/", F.nullif(self.partition(), F.lit("")), "_metadata.file_name")
+        return reader.parquet(*[f"{folder.path}/{part}" for part in parts]).withColumns(
+            {"_file": file, "_file_bytes": F.col("_metadata.file_size")}
+        )
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
 
 
 class KeyedTable(Table):
-    """A table with one row per `key`: a row in a later batch replaces an earlier one entirely.
+    """A table with one row per `key`. The partition columns must follow from the key.
 
-    The partition columns must follow from the key, and a write holds each key at most once.
-    A write costs its own size, whatever the table's; readers merge only those partitions that
-    have been written to more than once since their last compaction.
+    A write holds each key at most once, and `append` is only for keys known to be new.
     """
 
     def __init__(
@@ -127,36 +171,37 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        folders = self.folders() if folders is None else folders
-        writes = Counter(map(partition_of, folders))
-        oldest = set({partition_of(folder): folder for folder in reversed(folders)}.values())
-        settled = {folder for folder in oldest if writes[partition_of(folder)] == 1}
-        if len(settled) == len(folders):
-            return super().read(folders)
-        identity = [*self.partition_by, *self.key]
-        changes = self.scan(sorted(set(folders) - oldest))
-        unchanged = self.scan(sorted(oldest - settled)).join(changes, identity, "left_anti")
-        merged = unchanged.unionByName(keep_last(changes, identity, ["batch"]))
-        return self.scan(sorted(settled)).unionByName(merged).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, precedence: Sequence[Column | str] = ()) -> bool:
+    def upsert(
+        self,
+        rows: DataFrame,
+        precedence: Sequence[Column | str] = (),
+        combine: Mapping[str, Column] | None = None,
+    ) -> bool:
         """Store those of `rows` that are new or differ from the stored ones; say if any were.
 
-        With `precedence`, a stored row that ranks higher by it than the new one is kept.
+        With `precedence`, a stored row that ranks higher by it than the new one is kept. `combine`
+        gives columns anew where the key is known, from the new row and the struct `stored`.
+
+        Only the partitions of `rows` are read, and only files that hold a changed row rewritten.
         """
-        if not self.folders():
+        self._open()
+        if not self._root.has():
             return self.append(rows)
-        rows = materialize(rows.select(*self.schema.names).to(self.schema))
-        stored = self.read()
-        for name in self.partition_by:
-            first, last = rows.agg(F.min(name), F.max(name)).first()
-            stored = stored.where(F.col(name).between(first, last))
+        rows = materialize(self._declared(rows))
         values, rank = F.struct(*self._comparable_values()), F.struct(*precedence)
-        stored = stored.select(*self.key, values.alias("_values"), rank.alias("_rank"))
+        known = {"stored": F.struct(*self.schema.names), "_values": values, "_rank": rank}
+        stored = self.scan(self.partitions_of(rows)).withColumns(known)
+        paired = rows.join(stored.select(*self.key, *known, "_file"), self.key, "left")
+        is_new = F.col("_file").isNull()
+        if combine:
+            merged = {name: F.when(is_new, rows[name]).otherwise(combine[name]) for name in combine}
+            paired = paired.withColumns(merged)
         replaces = (values != F.col("_values")) & (rank >= F.col("_rank"))
-        compared = rows.join(stored, self.key, "left")
-        return self.append(compared.where(F.col("_values").isNull() | replaces))
+        changes = materialize(paired.where(is_new | replaces).select(*self.schema.names, "_file"))
+        files = [file for (file,) in changes.select("_file").distinct().collect()]
+        outdated = sorted(filter(None, files))
+        unchanged = self.read(outdated).join(changes, self.key, "left_anti")
+        return bool(files) and self._write(changes.drop("_file").unionByName(unchanged), outdated)
 
     def _comparable_values(self) -> list[Column]:
         return [
@@ -164,3 +209,7 @@ class KeyedTable(Table):
             for field in self.schema
             if field.name not in self.key
         ]
+
+
+def _new_write() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"

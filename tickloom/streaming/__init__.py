@@ -1,5 +1,6 @@
 """Streams that keep tables current as files land.
 
 Each job returns its running query and resumes from its checkpoint when started again. None sets
-a watermark by default: rows arrive days late, and dropping one would leave a table wrong for good.
+a watermark: rows arrive days late, and dropping one would leave a table wrong for good. None keeps
+state in Spark either. The tables are their memory, and a batch reads only the days it touches.
 """

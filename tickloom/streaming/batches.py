@@ -14,15 +14,14 @@ def start(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass the new or changed rows of every batch to `handle`, which must tolerate a replay.
+    """Pass the rows of every batch to `handle`, which must tolerate a replay.
 
     With an `interval` such as '5 minutes' the stream runs until stopped. Without one it works
     off what has landed, and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
@@ -34,13 +33,13 @@ def with_carry(
 ) -> Callable[[DataFrame, int], None]:
     """A batch handler that gives `step` the batch and the rows that `step` returned last time.
 
-    The rows are stored per batch, so a replay starts from the same ones and has the same outcome.
+    Batches write to two tables in turn, so a replay starts from the same rows as the first try.
     Unlike state kept per key, this never routes all of a hot key's rows through one task.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def carry(after_batch: int) -> Table:
-            return Table(batch.sparkSession, f"{checkpoint}/carry/{after_batch}", schema)
+            return Table(batch.sparkSession, f"{checkpoint}/carry/{after_batch % 2}", schema)
 
         carry(batch_id).replace(step(batch, carry(batch_id - 1).read()))
 

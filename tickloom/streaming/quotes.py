@@ -4,19 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import utc_hour, utc_month
+from tickloom.functions.times import utc_date, utc_hour, utc_month
 from tickloom.operators import polls
 from tickloom.operators.quotes import bar_measures, nse_prices, price_jumps
 from tickloom.operators.skew import keep_last
 from tickloom.sources import inputs, stores
 from tickloom.streaming.batches import start, with_carry
 
+_MERGED_BAR = {
+    "quotes": "stored.quotes + if(stored.batch_id = batch_id, 0, quotes)",
+    "open_price": "if(open_ts < stored.open_ts, open_price, stored.open_price)",
+    "high_price": "greatest(high_price, stored.high_price)",
+    "low_price": "least(low_price, stored.low_price)",
+    "close_price": "if(close_ts > stored.close_ts, close_price, stored.close_price)",
+    "open_ts": "least(open_ts, stored.open_ts)",
+    "close_ts": "greatest(close_ts, stored.close_ts)",
+}
+
 
 def stream_quotes(
     spark: SparkSession,
     responses: str,
     quotes: str,
     checkpoint: str,
+    max_attempts: int = polls.MAX_ATTEMPTS,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -28,7 +39,8 @@ def stream_quotes(
     table = stores.quotes(spark, quotes)
 
     def upsert(attempts: DataFrame, batch_id: int) -> None:
-        answered = polls.poll_outcomes(inputs.spread(attempts)).dropna(subset="attempt")
+        outcomes = polls.poll_outcomes(inputs.spread(attempts), max_attempts)
+        answered = outcomes.dropna(subset="attempt")
         table.upsert(polls.with_quote_date(answered), polls.answer_precedence())
 
     landed = inputs.QUOTE_RESPONSES.stream(spark, responses, files_per_batch)
@@ -40,27 +52,25 @@ def stream_hourly_bars(
     quotes: str,
     bars: str,
     checkpoint: str,
-    close_after: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain hourly NSE bars from landed quotes; a late quote corrects the bar it belongs to.
 
-    Each batch holds only the bars that changed, and these replace the stored ones of their key.
-    Bars stay open for good unless `close_after`, such as '7 days', is given. Then a bar that far
-    behind the newest one leaves the state, and later quotes for it are ignored.
+    A batch's partial bars are merged into the stored ones. Each bar notes the last batch that it
+    took in, so a replay counts nothing twice; the table therefore belongs to this checkpoint.
     """
     table = stores.hourly_bars(spark, bars)
+    with_stored = {name: F.expr(merged) for name, merged in _MERGED_BAR.items()}
+
+    def merge(prices: DataFrame, batch_id: int) -> None:
+        times = [F.min("quote_ts").alias("open_ts"), F.max("quote_ts").alias("close_ts")]
+        hours = prices.groupBy("symbol", utc_hour("quote_ts").alias("hour_start"))
+        place = {"batch_id": F.lit(batch_id), "day": utc_date("hour_start")}
+        table.upsert(hours.agg(*bar_measures(), *times).withColumns(place), combine=with_stored)
+
     landed = nse_prices(inputs.QUOTE_STORE.stream(spark, quotes, files_per_batch))
-    prices = landed.withColumn("hour_start", utc_hour("quote_ts"))
-    if close_after:
-        prices = prices.withWatermark("hour_start", close_after)
-    changed = (
-        prices.groupBy("symbol", "hour_start")
-        .agg(*bar_measures())
-        .withColumn("month", utc_month("hour_start"))
-    )
-    return start(changed, lambda batch, batch_id: table.append(batch), checkpoint, interval)
+    return start(landed, merge, checkpoint, interval)
 
 
 def stream_price_alerts(

@@ -1,15 +1,21 @@
 """Matching streams of requests and classifier answers."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import utc_month
+from tickloom.functions.times import utc_date
 from tickloom.operators.pages import has_url
-from tickloom.operators.predictions import panel_of, with_results
+from tickloom.operators.predictions import decode, newest_answers, panel_of, standard_results
 from tickloom.operators.voting import with_verdict
+from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 from tickloom.streaming.batches import start
 
+# Ballots are stored in blocks of consecutive ids, so that recent requests lie in few folders.
+_BLOCK_BITS = 20
+_BLOCK_FOLDERS = 1024
+
 
 def stream_verdicts(
     spark: SparkSession,
@@ -23,15 +29,30 @@ def stream_verdicts(
 ) -> StreamingQuery:
     """Update each request's verdict as its votes come in, in any order.
 
-    The state store holds one answer per request and classifier, which is also where an early
-    answer waits for its request. Changing the classifiers calls for a new checkpoint.
+    A table in the checkpoint holds the newest answer per request and classifier, and is also where
+    an early answer waits for its request. Changing the classifiers calls for a new checkpoint.
     """
+    panel = panel_of(inputs.CLASSIFIERS.read(spark, classifiers))
+    ballots = stores.ballots(spark, f"{checkpoint}/ballots")
+    table = stores.live_verdicts(spark, verdicts)
+    block = F.pmod(F.hash(F.shiftright("request_id", _BLOCK_BITS)), F.lit(_BLOCK_FOLDERS))
+    with_stored = {
+        "url": F.coalesce("url", "stored.url"),
+        "day": F.coalesce("day", "stored.day"),
+        "answers": F.zip_with("answers", "stored.answers", lambda new, old: F.greatest(new, old)),
+    }
+
+    def vote(entries: DataFrame, batch_id: int) -> None:
+        gathered = newest_answers(entries, panel, ["url", "day"])
+        news = materialize(gathered.withColumn("block", block))
+        ballots.upsert(news, combine=with_stored)
+        touched = ballots.read(ballots.partitions_of(news)).join(news, "request_id", "left_semi")
+        complete = touched.dropna(subset="url").withColumn("results", standard_results(panel))
+        table.upsert(with_verdict(complete))
+
     asked = inputs.ARTICLE_REQUESTS.stream(spark, requests, files_per_batch).where(has_url())
-    ballots = with_results(
-        asked.select("request_id", "url", utc_month("requested_at").alias("month")),
-        inputs.MODEL_RESPONSES.stream(spark, answers, files_per_batch),
-        panel_of(inputs.CLASSIFIERS.read(spark, classifiers)),
+    answered = decode(inputs.MODEL_RESPONSES.stream(spark, answers, files_per_batch))
+    landed = asked.select("request_id", "url", utc_date("requested_at").alias("day")).unionByName(
+        answered.withColumn("raw_response", F.lit(None).cast("string")), allowMissingColumns=True
     )
-    table = stores.live_verdicts(spark, verdicts)
-    changed = with_verdict(ballots).select(*table.schema.names)
-    return start(changed, lambda batch, batch_id: table.append(batch), checkpoint, interval)
+    return start(landed, vote, checkpoint, interval)
