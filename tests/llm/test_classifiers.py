@@ -60,7 +60,8 @@ def test_toxicity_is_seen_anywhere_in_a_long_text(spark, toxicity_model):
 def test_toxicity_without_evidence_is_undecided(spark, labels):
     documents = frame(spark, ODD_ROWS)
     model = toxicity.train_toxicity(documents, spark.createDataFrame(labels, LABELS))
-    assert set(values(toxicity.score_toxicity(documents, model), "score", "predicted")) == {(0.5, 0)}
+    scored = toxicity.score_toxicity(documents, model)
+    assert set(values(scored, "score", "predicted")) == {(0.5, 0)}
 
 
 def test_toxicity_on_held_out_documents(spark, sample_dir):

@@ -13,7 +13,8 @@ def shingles(text):
 
 
 def compared(spark, pairs, method):
-    texts = spark.createDataFrame([(n, *p) for n, p in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(numbered, "n int, a string, b string")
     sketches = texts.withColumns({side: method.sketch(F.col(side)) for side in "ab"})
     a, b = F.col("a"), F.col("b")
     measures = sketches.select("n", method.resemblance(a, b), method.containment(a, b))

@@ -53,7 +53,7 @@ def test_bitmaps_hold_only_words_with_a_dropped_line(spark):
 
 
 def test_a_hot_line_stays_in_its_first_document(spark):
-    rows = [(n, f"all rights reserved\nown line {n:05}\nAll rights reserved") for n in range(5, 4000)]
+    rows = [(n, f"all rights reserved\nown {n:09}\nAll rights reserved") for n in range(5, 4000)]
     report = lines.line_report(frame(spark, rows))
     assert values(report, "doc_id", "n_dropped") == [(n, 2 * (n > 5)) for n, _ in rows]
 

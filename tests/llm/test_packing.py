@@ -80,7 +80,8 @@ def test_odd_rows_are_packed_whole(spark, vocabulary, tokenizer):
             sequence["doc_ids"], pairwise(accumulate(sequence["lengths"], initial=0))
         )
     ]
-    assert sorted(unpacked, key=str) == sorted(map(tuple, pieces["doc_id", "ids"].collect()), key=str)
+    as_cut = map(tuple, pieces.select("doc_id", "ids").collect())
+    assert sorted(unpacked, key=str) == sorted(as_cut, key=str)
     again = packing.pack_pieces(pieces.repartition(7), shard_pieces=50)
     assert values(again, *PIECE, "sequence_id") == values(packed, *PIECE, "sequence_id")
 

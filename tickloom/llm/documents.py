@@ -57,6 +57,7 @@ def with_new_text(keyed: DataFrame, new_text: Column) -> DataFrame:
     fields = keyed.schema["row"].dataType
     changed = F.col("row").withField("text", F.col("new_text"))
     if "n_chars" in fields.names:
-        changed = changed.withField("n_chars", F.length("new_text").cast(fields["n_chars"].dataType))
+        n_chars = F.length("new_text").cast(fields["n_chars"].dataType)
+        changed = changed.withField("n_chars", n_chars)
     row = F.when(F.col("new_text").isNull(), F.col("row")).otherwise(changed)
     return keyed.select("row", new_text.alias("new_text")).select(row.alias("row")).select("row.*")

@@ -60,10 +60,11 @@ def drop_repeated_substrings(
 
 
 def _outcomes(documents: DataFrame, window: int, rounds: int) -> DataFrame:
-    """The report with `doc_key`. Both joins use all columns of `texts`, and so share its shuffle."""
+    """The report with `doc_key`. Both joins use all columns of `texts`, to share its shuffle."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    texts = documents.select(document_key(), document_id(), whole_text().cast("binary").alias("text"))
+    text = whole_text().cast("binary").alias("text")
+    texts = documents.select(document_key(), document_id(), text)
 
     anchors = texts.select("doc_key.*", "text").mapInArrow(
         partial(_name_anchors, window=window, rounds=rounds), f"{_PLACE}, size int, anchor long"
@@ -91,12 +92,12 @@ def _outcomes(documents: DataFrame, window: int, rounds: int) -> DataFrame:
 def _windows_of(stretches: DataFrame) -> DataFrame:
     """One row per window. Those of a repeated stretch only serve as evidence, and need no place."""
     is_single = F.col("copies") == 1
-    place = {"rank": F.col("rank"), "text_hash": F.col("text_hash"), "first": F.expr("first + step")}
+    place = {"rank": "rank", "text_hash": "text_hash", "first": "first + step"}
     return stretches.select("*", F.posexplode("windows").alias("step", "window")).select(
         "anchor",
         "window",
         F.when(is_single, 1).otherwise(2).alias("copies"),
-        *[F.when(is_single, value).alias(name) for name, value in place.items()],
+        *[F.when(is_single, F.expr(value)).alias(name) for name, value in place.items()],
     )
 
 
