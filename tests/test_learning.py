@@ -2,23 +2,26 @@
 
 import json
 import random
+import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, values
+from tests.support import assert_same_rows, read_input, rows_of, values
 from tickloom.cli import QUERIES
 from tickloom.learning import prices, sentiment
 from tickloom.learning.models import label_split
 from tickloom.learning.topics import topics
 from tickloom.operators.returns import with_return
 from tickloom.plans.data import DataFolder
-from tickloom.sources.inputs import ARTICLE_REQUESTS
+from tickloom.sources.inputs import ARTICLE_REQUESTS, NEWS_REGISTRY
 
 
 def report_in(folder):
@@ -63,6 +66,14 @@ def test_stacker_keeps_up_with_the_vote(spark, sample_dir):
     assert held_out_accuracy(rows, "predicted_label", sample_dir) >= vote - 0.08
 
 
+def test_stacker_beats_the_vote_with_enough_labels(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    rows = rows_of(QUERIES["ensemble_stacker"](spark, larger_dir))
+    assert sum(row["split"] == "test" for row in rows) >= 1000
+    vote = held_out_accuracy(rows, "vote_label", larger_dir)
+    assert held_out_accuracy(rows, "predicted_label", larger_dir) > vote
+
+
 def test_stacker_copes_with_a_single_label(spark, awkward_dir, tmp_path):
     data = DataFolder(spark, awkward_dir)
     verdicts = data.verdicts().withColumn("analyst_label", F.lit("neutral"))
@@ -90,6 +101,18 @@ def test_volatility_rows_split_and_error(spark, data_dir, sample_dir, tmp_path):
         assert set(values(scored, "forecast")) == {None}
 
 
+def test_forecasts_ignore_later_prices(spark, sample_dir, tmp_path):
+    daily = with_return(DataFolder(spark, sample_dir).daily_prices()).cache()
+    day = daily.agg(F.max("date")).first()[0] - timedelta(20)
+    shaken = daily.withColumn("daily_return", F.expr(f"if(date > '{day}', 0.3, daily_return)"))
+    honest, altered = (
+        prices.volatility_forecast(rows, tmp_path / name).where(F.col("date") <= day).drop("actual")
+        for name, rows in [("honest", daily), ("altered", shaken)]
+    )
+    assert "test" in values(honest, "split")
+    assert_same_rows(rows_of(altered), rows_of(honest))
+
+
 def test_clusters_are_tight_and_all_used(spark, sample_dir):
     rows = rows_of(QUERIES["price_behaviour_clusters"](spark, sample_dir))
     points = np.array([[row["mean_return"], row["volatility"]] for row in rows])
@@ -110,7 +133,7 @@ def test_fewer_symbols_than_clusters(spark, awkward_dir):
 def test_topics_recover_planted_themes_and_ignore_names(spark, tmp_path):
     dice = random.Random(4)
     themes = ["profit revenue margin quarter", "order tender supply wins", "fine probe court ban"]
-    articles = [("blank", "", "<p>The Unknown</p>")]
+    articles = [("blank", "", "<p>404</p>")]
     for n in range(150):
         words = " ".join(dice.sample(themes[n % 3].split(), 3))
         articles.append((f"{n % 3}-{n}", f"{dice.choice(['Alfa', 'Beta'])} {words}", "said today"))
@@ -119,3 +142,29 @@ def test_topics_recover_planted_themes_and_ignore_names(spark, tmp_path):
     assert blank == ("blank", None, None)
     assert sorted(Counter(topic for _, topic, _ in found).values()) == [50, 50, 50]
     assert all(set(terms) == set(themes[int(name[0])].split()) for name, _, terms in found)
+
+
+def test_every_article_with_a_word_gets_a_topic(spark, tmp_path):
+    headlines = ["Profit Rises Sharply", "मुनाफ़ा तेज़ी से बढ़ा"] * 5 + ["The", "Unheard"]
+    articles = [(str(n), title, "") for n, title in enumerate(headlines)]
+    frame = spark.createDataFrame(articles, "news_id string, title string, description string")
+    found = {row["news_id"]: row for row in rows_of(topics(frame, tmp_path, count=4))}
+    assert all(row["topic"] is not None for row in found.values()) and len(found) == 12
+    assert set(found["0"]["topic_terms"]) == {"profit", "rises", "sharply"}
+    assert set(found["1"]["topic_terms"]) == set(headlines[1].split())
+
+
+def test_topics_agree_with_the_editors(spark, sample_dir):
+    topic_of = dict(values(QUERIES["news_topics"](spark, sample_dir), "news_id", "topic"))
+    filings = pq.read_table(f"{sample_dir}/editor_themes.parquet").to_pylist()
+    filed = [(topic_of[f["news_id"]], f["theme"]) for f in filings if f["news_id"] in topic_of]
+    main_theme = dict(pair for pair, _ in reversed(Counter(filed).most_common()))
+    assert fmean(main_theme[topic] == theme for topic, theme in filed if theme) >= 0.8
+    # Editors misfile some articles, so single themes are checked by their wording instead.
+    articles = read_input(NEWS_REGISTRY, sample_dir)
+    results, orders, fines = (
+        {topic_of[a["news_id"]] for a in articles if re.search(wording, a["title"].lower())}
+        for wording in ("net profit", "wins .* order", "fines .* lapses")
+    )
+    assert results and orders and fines
+    assert not (results & orders or results & fines or orders & fines)

@@ -19,12 +19,17 @@ TEST_DAYS = 45
 _LOG_OFFSET = 0.01
 
 
-def volatility_forecast(returns: DataFrame, folder: str) -> DataFrame:
+def volatility_forecast(returns: DataFrame, folder: str, max_swing: float = 1.0) -> DataFrame:
     """Forecast the mean absolute return of each symbol's next five days from its past swings.
 
     The last `TEST_DAYS` of `returns` are held out, and so is every row whose outcome reaches
-    into them.
+    into them. The model learns from swings of at most `max_swing`, since larger ones are mistyped
+    prices; `math.inf` turns that off. The `actual` outcome is never clipped.
     """
+
+    def log_swing(swing: Column) -> Column:
+        return F.log(F.least(swing, F.lit(max_swing)) + _LOG_OFFSET)
+
     returns = materialize(returns.select("symbol", "date", "daily_return"))
     cutoff = returns.agg(F.date_sub(F.max("date"), TEST_DAYS)).scalar()
     swing = F.abs("daily_return")
@@ -38,13 +43,13 @@ def volatility_forecast(returns: DataFrame, folder: str) -> DataFrame:
             F.row_number().over(by_date()).alias("history"),
             F.lead("date", HORIZON).over(by_date()).alias("known_on"),
             F.avg(swing).over(by_date().rowsBetween(1, HORIZON)).alias("actual"),
-            F.array(*[F.avg(_log_swing(swing)).over(past) for past in pasts]).alias("past_swings"),
+            F.array(*[F.avg(log_swing(swing)).over(past) for past in pasts]).alias("past_swings"),
         )
         .where((F.col("history") >= MIN_RETURNS) & F.col("known_on").isNotNull())
         .select("symbol", "date", split.otherwise("gap").alias("split"), "actual", "past_swings")
     ).withColumn("features", array_to_vector(F.col("past_swings")))
 
-    examples = rows.where("split = 'train'").withColumn("label", _log_swing(F.col("actual")))
+    examples = rows.where("split = 'train'").withColumn("label", log_swing(F.col("actual")))
     usual = examples.agg(F.avg("actual")).first()[0]
     if usual is None:
         scored = rows.withColumn("forecast", F.lit(None).cast("double"))
@@ -84,7 +89,3 @@ def behaviour_clusters(returns: DataFrame, folder: str, clusters: int = 5) -> Da
         KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=0.01, seed=SEED),
     ]
     return fit_and_reload(stages, points, folder).transform(points).select(*columns)
-
-
-def _log_swing(swing: Column) -> Column:
-    return F.log(F.least(swing, F.lit(1.0)) + _LOG_OFFSET)

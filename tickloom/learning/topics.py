@@ -1,69 +1,96 @@
 """Discovering the recurring themes of the news, such as results, orders or fines."""
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.learning.models import SEED, fit_and_reload
 from tickloom.session import materialize
 
-VOCABULARY_SIZE = 10_000
+# Every word counts; words are hashed into this many slots, so there is no vocabulary to cap.
+TERM_SLOTS = 1 << 14
 # A headline states the theme, while a description drifts into background.
-HEADLINE_WEIGHT = 3
+HEADLINE_WEIGHT = 5
+# What is left of a word's weight if it is always capitalised, as companies and places are.
+NAME_WEIGHT = 0.1
 TERMS_PER_TOPIC = 6
 
 _MARKUP = r"</?[a-zA-Z][^<>]*>|&#?\w+;"
+_MIN_LIFT = 1.5
 
 
-def topics(articles: DataFrame, folder: str, count: int = 20, min_articles: int = 3) -> DataFrame:
+def topics(articles: DataFrame, folder: str, count: int = 40) -> DataFrame:
     """Each article's `topic`, by k-means on its TF-IDF vector, with that topic's leading terms.
 
-    An article that uses no word of the vocabulary has neither.
+    Only an article without any word has neither. A theme that is worded in several ways, such as
+    orders won and orders lost, spreads over several topics.
     """
     text = F.concat_ws(" ", *["title"] * HEADLINE_WEIGHT, "description")
-    prose = articles.select("news_id", F.regexp_replace(text, _MARKUP, " ").alias("prose"))
-    vocabulary = _vocabulary(prose, min_articles)
-    if not vocabulary:
-        return articles.selectExpr(
-            "news_id", "int(NULL) AS topic", "cast(NULL AS array<string>) AS topic_terms"
-        )
-    worded = materialize(prose.select("news_id", _words(F.lower("prose")).alias("words")))
-    has_theme = F.exists("words", lambda word: word.isin(vocabulary))
+    words = F.regexp_extract_all(F.regexp_replace(text, _MARKUP, " "), F.lit(r"[\p{L}\p{M}]+"), 0)
+    worded = materialize(articles.select("news_id", words.alias("words")))
+    blank = worded.where(F.size("words") == 0).selectExpr(
+        "news_id", "int(NULL) AS topic", "cast(NULL AS array<string>) AS topic_terms"
+    )
+    examples = worded.where(F.size("words") > 0).withColumns(
+        {
+            "terms": _without_stop_words(F.transform("words", F.lower)),
+            "lower_case": F.filter("words", lambda word: word == F.lower(word)),
+        }
+    )
+    if examples.isEmpty():
+        return blank
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-        IDF(inputCol="counts", outputCol="weights"),
+        _hashing("terms"),
+        ElementwiseProduct(
+            scalingVec=_slot_weights(examples), inputCol="terms_counts", outputCol="weights"
+        ),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=count, maxIter=20, tol=0.01, seed=SEED),
-    ]
-    model = fit_and_reload(stages, worded.where(has_theme), folder)
-    terms = [
-        [vocabulary[i] for i in (-centre).argsort(kind="stable")[:TERMS_PER_TOPIC] if centre[i] > 0]
-        for centre in model.stages[-1].clusterCenters()
+        KMeans(k=count, predictionCol="topic", maxIter=10, tol=0.01, seed=SEED),
     ]
-    topic = F.when(has_theme, F.col("prediction"))
-    return model.transform(worded).select(
-        "news_id",
-        topic.alias("topic"),
-        F.lit(terms).cast("array<array<string>>")[topic].alias("topic_terms"),
-    )
+    model = fit_and_reload(stages, examples, folder)
+    assigned = materialize(model.transform(examples).select("news_id", "topic", "terms"))
+    named = assigned.join(F.broadcast(_leading_terms(assigned)), "topic", "left")
+    terms = F.coalesce("topic_terms", F.array()).alias("topic_terms")
+    return named.select("news_id", "topic", terms).union(blank)
+
 
+def _without_stop_words(terms: Column) -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.filter(terms, lambda term: ~term.isin(stop_words))
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0)
 
+def _hashing(column: str) -> HashingTF:
+    return HashingTF(numFeatures=TERM_SLOTS, inputCol=column, outputCol=f"{column}_counts")
 
-def _vocabulary(prose: DataFrame, min_articles: int) -> list[str]:
-    """The commonest words that occur in lower case, which leaves out companies and places."""
-    word = F.col("word")
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    commonest = (
-        prose.select(F.explode(F.array_distinct(_words("prose"))).alias("word"))
-        .where((word == F.lower(word)) & ~word.isin(stop_words))
-        .groupBy("word")
+
+def _slot_weights(examples: DataFrame) -> np.ndarray:
+    """Inverse document frequency, lowered for names and for words too rare to make a theme."""
+    counted = PipelineModel([_hashing("terms"), _hashing("lower_case")]).transform(examples)
+    articles_with = [Summarizer.numNonZeros(F.col(f"{c}_counts")) for c in ("terms", "lower_case")]
+    total, *vectors = counted.agg(F.count("*"), *articles_with).first()
+    in_any_case, as_lower_case = (vector.toArray() for vector in vectors)
+    ordinary = np.clip(as_lower_case / np.maximum(in_any_case, 1), NAME_WEIGHT, 1)
+    return np.log((total + 1) / (in_any_case + 1)) * ordinary * in_any_case / (in_any_case + 2)
+
+
+def _leading_terms(assigned: DataFrame) -> DataFrame:
+    """Per topic, the terms that most of its articles have and few others do."""
+    total = assigned.count()
+    sizes = assigned.groupBy("topic").agg(F.count("*").alias("size"))
+    usage = (
+        assigned.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("topic", "term")
         .count()
-        .where(F.col("count") >= min_articles)
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("term")))
+        .join(F.broadcast(sizes), "topic")
+        .where(F.col("share") > _MIN_LIFT * F.col("size") / total)
     )
-    return [row.word for row in commonest]
+    by_merit = Window.partitionBy("topic").orderBy(F.desc(F.col("count") * F.col("share")), "term")
+    ranked = usage.withColumn("place", F.row_number().over(by_merit))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    leading = ranked.where(F.col("place") <= TERMS_PER_TOPIC)
+    return leading.groupBy("topic").agg(in_order.alias("topic_terms"))
