@@ -6,9 +6,9 @@ from tokenizers import Tokenizer
 from tickloom.llm.tokens import load_vocabulary
 
 
-@pytest.fixture(scope="session")
-def vocabulary():
-    return load_vocabulary()
+@pytest.fixture(scope="session", params=["backtracking", "compiled"])
+def vocabulary(request):
+    return load_vocabulary(compiled=request.param == "compiled")
 
 
 @pytest.fixture(scope="session")

@@ -8,23 +8,27 @@ compatible with the token before, and steps back from a dead end.
 """
 
 import json
-from collections.abc import Sequence
-from functools import cached_property, lru_cache
-from itertools import chain
+from array import array
+from collections.abc import Callable, Hashable, Sequence
+from functools import cached_property
 from pathlib import Path
+from typing import Any, Self
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 
 from tickloom.llm.batches import expand_ranges, offsets_of
 from tickloom.llm.pretokenize import Pretokenizer
 
 _NONE = -1
 # These bound what a worker remembers, to about 150 MB.
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 650_000
 _REMEMBERED_PIECE_BYTES = 32
 _REMEMBERED_PAIRS = 300_000
+_LONGEST_MERGED_PIECE = 256
 
 
 class Vocabulary:
@@ -44,7 +48,7 @@ class Vocabulary:
         self._offsets = offsets_of(np.array([len(token) for token in tokens]))
 
     @classmethod
-    def from_file(cls, path: str | Path) -> "Vocabulary":
+    def from_file(cls, path: str | Path) -> Self:
         """Read a plain byte-level BPE in the JSON format of the `tokenizers` library."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
@@ -62,15 +66,12 @@ class Vocabulary:
         text_offsets = offsets_of(np.array([len(text) for text in texts], np.int64))
         cuts = self._pretokenizer.boundaries(data, text_offsets)
         pieces = _binary_array(data, cuts).dictionary_encode()
-        encoded = self._encoder.encode_all(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32, sizes.sum())
-        by_piece = pa.ListArray.from_arrays(offsets_of(sizes), ids).take(pieces.indices)
+        by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         by_text = by_piece.offsets.take(np.searchsorted(cuts, text_offsets))
         return pa.ListArray.from_arrays(by_text, by_piece.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The bytes of each list of ids, gathered through the offset table. Unknown ids have none."""
+        """The bytes of each list of ids, gathered by the offset table. Unknown ids have none."""
         ids = id_lists.flatten().fill_null(_NONE).to_numpy().astype(np.int64)
         starts = self._offsets.take(ids, mode="clip")
         sizes = self._offsets.take(ids + 1, mode="clip") - starts
@@ -78,19 +79,72 @@ class Vocabulary:
         data = self._bytes[expand_ranges(starts, sizes)]
         return _binary_array(data.tobytes(), offsets_of(sizes)[first_ids])
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        packed = self._backtracker.encode_all(pieces.to_numpy(zero_copy_only=False))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        return pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(packed), "i4"))
+
     @cached_property
-    def _encoder(self) -> "_Backtracker":
+    def _backtracker(self) -> "_Backtracker":
         return _Backtracker(self._tokens, self._merges, self._special)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encoder"}
+        built = ("_backtracker", "_merger")
+        return {name: value for name, value in vars(self).items() if name not in built}
+
+
+class CompiledVocabulary(Vocabulary):
+    """Gives the same ids in about half the time, by merging ordinary pieces in compiled code.
+
+    Merging takes quadratic time, so long pieces are still left to the backtracking encoder.
+    """
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(pieces).to_numpy()
+        has_separator = pc.match_substring(pieces, "\0").to_numpy(zero_copy_only=False)
+        unusual = has_separator | (sizes > _LONGEST_MERGED_PIECE)
+        merger, id_of_rank = self._merger
+        joined = b"\0".join(pieces.filter(~unusual).to_numpy(zero_copy_only=False))
+        ids = id_of_rank[merger.encode_to_numpy(joined.decode())]
+        token_bounds = offsets_of(np.diff(self._offsets)[ids])
+        bounds = np.searchsorted(token_bounds, offsets_of(sizes[~unusual]))
+        backtracked = Vocabulary._encode_pieces(self, pieces.filter(unusual))
+        both = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), backtracked])
+        return both.take(np.argsort(np.argsort(unusual, stable=True), stable=True))
+
+    @cached_property
+    def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """An encoder of pieces that are separated by NUL, and the id for each of its ranks."""
+        merged = [self._tokens[left] + self._tokens[right] for left, right in self._merges]
+        by_rank = dict.fromkeys([*(bytes([code]) for code in range(256)), *merged, *self._special])
+        ranks = {token: rank for rank, token in enumerate(by_rank)}
+        ids = {token: number for number, token in enumerate(self._tokens)}
+        merger = tiktoken.Encoding(
+            "pieces", pat_str=r"[^\x00]+", mergeable_ranks=ranks, special_tokens={}
+        )
+        return merger, np.array([ids[token] for token in by_rank], np.int32)
+
+
+class _Memo(dict):
+    """Remembers what `compute` gives, and starts afresh when it holds `limit` results."""
+
+    def __init__(self, compute: Callable[[Any], Any], limit: int):
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, key: Hashable) -> Any:
+        if len(self) >= self._limit:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
 
 
 class _Backtracker:
     """The search tables of a vocabulary, and what it has encoded lately."""
 
-    def __init__(self, tokens: list[bytes], merges: list[tuple[int, int]], special: dict[bytes, int]):
-        self._special = {token: (number,) for token, number in special.items()}
+    def __init__(
+        self, tokens: list[bytes], merges: list[tuple[int, int]], special: dict[bytes, int]
+    ):
+        self._special = special
         self._sizes = [len(token) for token in tokens]
         self._pair_rank = {pair: rank for rank, pair in enumerate(merges)}
         self._rank = [_NONE] * len(tokens)
@@ -114,17 +168,18 @@ class _Backtracker:
         self._automaton.make_automaton()
 
         # The table of compatible pairs is filled as pairs turn up; in full it would have billions.
-        self._clashes = lru_cache(_REMEMBERED_PAIRS)(self._merges_across)
-        self._encode_short = lru_cache(_REMEMBERED_PIECES)(self._encode)
+        self._clashes = _Memo(lambda pair: self._merges_across(*pair), _REMEMBERED_PAIRS)
+        self._known = _Memo(self._encode, _REMEMBERED_PIECES)
 
-    def encode_all(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        short, anew = self._encode_short, self._encode
-        return [(short if len(p) <= _REMEMBERED_PIECE_BYTES else anew)(p) for p in pieces]
+    def encode_all(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Each piece's ids, packed as 32-bit integers."""
+        known, anew = self._known, self._encode
+        return [known[p] if len(p) <= _REMEMBERED_PIECE_BYTES else anew(p) for p in pieces]
 
-    def _encode(self, piece: bytes) -> tuple[int, ...]:
+    def _encode(self, piece: bytes) -> bytes:
         """A prefix has only one encoding, so no position is reached twice and time is linear."""
         if piece in self._special:
-            return self._special[piece]
+            return array("i", [self._special[piece]]).tobytes()
         sizes, shorter, clashes = self._sizes, self._shorter, self._clashes
         # By the number of bytes after a position: the longest token that starts there.
         longest = dict(reversed([*self._automaton.iter(piece[::-1].decode("latin-1"))]))
@@ -135,13 +190,13 @@ class _Backtracker:
                 undone = tokens.pop()
                 after += sizes[undone]
                 token = shorter[undone]
-            elif tokens and clashes(tokens[-1], token):
+            elif tokens and clashes[tokens[-1], token]:
                 token = shorter[token]
             else:
                 tokens.append(token)
                 after -= sizes[token]
                 if after < 0:
-                    return tuple(tokens)
+                    return array("i", tokens).tobytes()
                 token = longest[after]
 
     def _merges_across(self, left: int, right: int, before: float = float("inf")) -> bool:

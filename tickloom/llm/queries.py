@@ -101,7 +101,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    documents, vocabulary = _documents(spark, data_dir), tokens.load_vocabulary()
+    documents, vocabulary = _documents(spark, data_dir), tokens.load_vocabulary(compiled=True)
     return packing.pack_pieces(packing.cut_pieces(documents, vocabulary, END_OF_DOCUMENT_ID))
 
 

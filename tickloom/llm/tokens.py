@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import share, text_slices, weighted_slices
-from tickloom.llm.bpe import Vocabulary
+from tickloom.llm.bpe import CompiledVocabulary, Vocabulary
 from tickloom.llm.documents import document_id, whole_text
 
 _SLICE_BYTES = 1 << 22
 _SLICE_TOKENS = 1 << 18
 
 
-def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
+def load_vocabulary(
+    name: str = "byte_bpe_50k.json", folder: str | None = None, compiled: bool = False
+) -> Vocabulary:
     """The vocabulary in the file `name` of `folder`, by default that of `$TOKENIZER_DIR`."""
-    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], name))
+    kind = CompiledVocabulary if compiled else Vocabulary
+    return kind.from_file(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,7 +60,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def utf8_texts(documents: DataFrame) -> DataFrame:
     """`doc_id` and the `text` as bytes, which is what `encode_batches` reads."""
-    return documents.select(document_id(), whole_text().cast("binary").alias("text"))
+    text = F.make_valid_utf8(whole_text()).cast("binary")
+    return documents.select(document_id(), text.alias("text"))
 
 
 def encode_batches(
