@@ -33,7 +33,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. A null text is one end token."""
-    pieces = packing.cut_pieces(docs, tokens.load_vocabulary(), END_OF_DOCUMENT_ID)
+    pieces = packing.cut_pieces(docs, tokens.load_vocabulary(compiled=True), END_OF_DOCUMENT_ID)
     return packing.pack_pieces(pieces)
 
 
