@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = materialize(_downward(edges))
     while True:
-        nodes, unsettled = _progress(downward)
+        nodes, unsettled, ends = _progress(downward)
         if not unsettled:
             return downward.toDF("node", "root")
-        downward = materialize(_small_star(materialize(_large_star(downward, nodes)), nodes))
+        handed_on = materialize(_large_star(downward, nodes), ends)
+        downward = materialize(_small_star(handed_on, nodes), ends)
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -50,13 +51,13 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _progress(downward: DataFrame) -> tuple[int, int]:
-    """How many nodes there are, and how many are neither a star's centre nor one of its tips."""
+def _progress(downward: DataFrame) -> tuple[int, int, int]:
+    """The numbers of nodes, of those that are neither a star's centre nor a tip, and of ends."""
     return (
         downward.selectExpr("stack(2, a, true, b, false) AS (node, is_higher)")
         .groupBy("node")
-        .agg((F.bool_or("is_higher") & (F.count("*") > 1)).alias("unsettled"))
-        .agg(F.count("*"), F.count_if("unsettled"))
+        .agg(F.bool_or("is_higher").alias("is_higher"), F.count("*").alias("ends"))
+        .agg(F.count("*"), F.count_if(F.expr("is_higher AND ends > 1")), F.sum("ends"))
         .first()
     )
 

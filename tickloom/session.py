@@ -16,6 +16,7 @@ SETTINGS = {
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROWS_PER_FILE = 100_000
 
 
 def build_session(
@@ -47,7 +48,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into the shared folder, so later steps neither repeat nor lose them."""
+def materialize(rows: DataFrame, about_rows: int | None = None) -> DataFrame:
+    """Compute `rows` now into the shared folder, so later steps neither repeat nor lose them.
+
+    If their number is roughly known, they are kept in no more files than it calls for. That spares
+    an iteration over few rows a task per shuffle partition at every step.
+    """
     shared_folder(rows.sparkSession)
+    if about_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(cores, about_rows // _ROWS_PER_FILE))
     return rows.checkpoint()
