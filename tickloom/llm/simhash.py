@@ -81,21 +81,20 @@ def _with_first_of_group(
     own = F.struct(document_key(), document_id()).alias("own")
     printed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select(own, printed))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("own").alias("first"), F.count("*").alias("copies"))
-    )
+    alike = rows.groupBy("fingerprint").agg(F.min("own").alias("first"), F.count("*").alias("size"))
+    distinct = materialize(alike, total := rows.count())
     roots = connected_components(trie_join.spanning_links(distinct, max_distance, task_rows))
-    shared = materialize(_first_of_shared(distinct, roots))
+    shared = materialize(_first_of_shared(distinct, roots, total), total)
     joined = sized_join(rows, shared, "fingerprint", "own", shared.count(), "left")
     return joined.withColumn("first", F.coalesce("first", "own"))
 
 
-def _first_of_shared(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+def _first_of_shared(distinct: DataFrame, roots: DataFrame, total: int) -> DataFrame:
     """The `first` of its group for every fingerprint whose group has several rows."""
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
-    several = materialize(groups.where(F.col("size") > 1).drop("size"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
+    several = materialize(groups.where(F.col("size") > 1).drop("size"), total)
     members = rooted.select("fingerprint", "root")
     return sized_join(members, several, "root", "fingerprint", several.count()).drop("root")
 

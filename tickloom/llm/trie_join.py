@@ -47,7 +47,7 @@ def spanning_links(
         members = _descend(members, depth, _budget(depth, max_distance))
         if total >> depth > task_rows:
             continue
-        crowded = materialize(_crowded_pairs(members, task_rows))
+        crowded = materialize(_crowded_pairs(members, task_rows), total)
         if not (n_crowded := crowded.count()):
             dealt.append(members.select("pair", "path"))
             break
