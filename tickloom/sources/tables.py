@@ -42,6 +42,7 @@ class Table:
         self._root = Folder(spark, path)
         self._pending = Note(self.writes, "_pending")
         self._is_checked = False
+        self._own_writes: set[str] = set()
 
     def entries(self) -> list[str]:
         """The files or partition folders at the top of the table."""
@@ -93,12 +94,12 @@ class Table:
         current = self.entries()
         written = self._write(rows, replacing=current)
         if current and allow_empty and not written:
-            self.publish(_new_write(), current)
+            self.publish(self._new_write(), current)
         return written
 
     def stage(self, rows: DataFrame) -> str | None:
         """Write `rows` beside the table, and give that write's name; None if there were none."""
-        write = _new_write()
+        write = self._new_write()
         staged = self.writes.child(f"{write}/new")
         self._declared(rows).write.parquet(staged.path, partitionBy=self.partition_by)
         if staged.names() and (self.partition_by or not self.read_staged(write).isEmpty()):
@@ -112,11 +113,17 @@ class Table:
 
     def publish(self, write: str, replacing: Sequence[str] = ()) -> None:
         """Move a write that this run has staged into the table, in place of some of its parts."""
+        self._own_writes.remove(write)
         self._open()
         self._pending.post({"write": write, "replacing": list(replacing)})
         self._finish_pending()
         self.writes.discard(f"{write}/new" if replacing else write)
 
+    def _new_write(self) -> str:
+        write = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+        self._own_writes.add(write)
+        return write
+
     def _open(self) -> None:
         """Finish any stopped write. The layout is checked once, as that lists the whole top."""
         self._finish_pending()
@@ -209,7 +216,3 @@ class KeyedTable(Table):
             for field in self.schema
             if field.name not in self.key
         ]
-
-
-def _new_write() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
