@@ -94,7 +94,7 @@ class Vocabulary:
 
 
 class CompiledVocabulary(Vocabulary):
-    """Gives the same ids in about half the time, by merging ordinary pieces in compiled code.
+    """Gives the same ids in a third of the time, by merging ordinary pieces in compiled code.
 
     Merging takes quadratic time, so long pieces are still left to the backtracking encoder.
     """
