@@ -88,6 +88,7 @@ def scan_secrets(
     from a complementary part of its scope. A secret complements an identifier or an endpoint.
 
     A null or empty text has no findings. Repeated rows and rows without an id each get theirs.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fields = ["start", "detector", "end", "kind", "role", "weak", "linked"]
     found = _findings(documents, detectors, reach).groupBy("doc_key")

@@ -90,6 +90,7 @@ def fingerprint_documents(documents: DataFrame, method: BottomK = BottomK()) ->
 
     Rows are sketched one by one, so repeated rows and null ids need no special care. A null or
     empty text has the empty sketch.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     sketched = documents.select(document_id(), method.sketch(F.col("text")).alias("sketch"))
     return sketched.withColumn("distinct_shingles", method.distinct_shingles(F.col("sketch")))

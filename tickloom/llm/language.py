@@ -107,6 +107,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with a score of 0, and so is every text if the
     model knows no language. A tied vote goes to the larger sum of margins, then to the language
     first in the alphabet. Rows are judged one by one, so repeats and null ids need no special care.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, model)
 

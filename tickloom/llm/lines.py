@@ -68,6 +68,7 @@ def line_report(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     A null or empty text is one empty line. A repeated row is not a second document, so it takes
     no lines from its twin. A row without an id loses its lines to any row that has one.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(document_key(), "doc_id", whole_text().alias("text"))
     return texts.join(keep_bitmaps(documents, min_chars), "doc_key", "left").select(

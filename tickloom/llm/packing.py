@@ -98,6 +98,7 @@ def cut_pieces(
     All pieces but the first are full. Each has `doc_id`, its number `piece`, its `start` in the
     document, its `length`, the CRC-32 of its ids and, if `with_ids`, the `ids` themselves. A null
     or empty text is one piece of `end_id`. Repeated rows and null ids get pieces like any other.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, vocabulary)
 

@@ -70,6 +70,7 @@ def quality_report(
 
     Rows are judged one by one, so repeated rows and null ids need no special care. A null or
     empty text has counts of zero, which the default rules reject. A value on a bound passes.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     counts = F.col("counts")
     broken = _broken_rules(counts, rules)

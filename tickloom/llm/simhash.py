@@ -51,6 +51,7 @@ def near_duplicate_groups(
     That id is the lowest `doc_id` reachable over links of at most `max_distance` bits. Null and
     empty texts have the fingerprint zero, and are linked like any other. Repeated rows each get
     their result. A group in which no row has an id has a null `component_id`.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _with_first_of_group(documents, shingle_words, max_distance, task_rows)
     return grouped.select("own.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

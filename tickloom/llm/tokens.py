@@ -32,6 +32,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, but one that the text spells out gets its id. A null or empty text
     has no ids. Rows are encoded one by one, so repeated rows and null ids need no special care.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, vocabulary)
 

@@ -94,6 +94,7 @@ def score_toxicity(
 
     The score depends on the whole text and nothing else; a null or empty text gets that of the
     bias. Rows are scored one by one, so repeated rows and null ids need no special care.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, model)
 
