@@ -1,3 +1,3 @@
 """Spark jobs for share prices, financial news and news sentiment."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
