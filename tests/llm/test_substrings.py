@@ -50,9 +50,9 @@ def test_equal_windows_choose_the_same_anchor(cycles, window, rounds, seed):
     letters = [*passage, 0, *passage, 1, 2, *passage[1:], *passage[:-1]]
     names = np.random.default_rng(seed).integers(0, 2**64, 4, np.uint64)[letters]
     symbols, starts = recompression.recompress(names, rounds), np.arange(len(letters) - window + 1)
-    choices = {}
-    for start, chosen in zip(starts, recompression.anchors(symbols, starts, window)):
-        anchor = (symbols.name[chosen], symbols.first[chosen] - start) if chosen >= 0 else None
+    chosen, choices = recompression.anchors(symbols, starts, window), {}
+    for start, at, name in zip(starts, chosen, recompression.anchor_names(names, symbols, chosen)):
+        anchor = (symbols.name[at], name, symbols.first[at] - start) if at >= 0 else None
         assert choices.setdefault(tuple(letters[start : start + window]), anchor) == anchor
 
 

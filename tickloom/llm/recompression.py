@@ -59,6 +59,13 @@ def anchors(symbols: Symbols, starts: np.ndarray, window: int) -> np.ndarray:
     return chosen
 
 
+def anchor_names(words: np.ndarray, symbols: Symbols, chosen: np.ndarray) -> np.ndarray:
+    """Names for some symbols together with their contexts, which far fewer places share by luck."""
+    sums = np.cumsum(np.append(np.uint64(0), words))
+    low, high = (sums.take(end[chosen], mode="clip") for end in (symbols.low, symbols.high))
+    return _pair_name(symbols.name[chosen], high - low)
+
+
 def window_names(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """A name for the words of each window, from pairing ever longer blocks of them."""
     names, width = words, 1

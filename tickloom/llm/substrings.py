@@ -188,13 +188,14 @@ def _open_stretches(
     anchored = chosen != recompression.NO_ANCHOR
     # A window without an anchor is a stretch by itself, so that no stretch outgrows a window.
     heads = run_starts(np.where(anchored, chosen, -1 - np.arange(len(chosen))))
+    anchor = recompression.anchor_names(names, symbols, chosen[heads]) * anchored[heads]
     return _Stretches(
         words=names,
         starts=starts,
         row=np.concatenate(row_numbers)[heads],
         first=np.concatenate(places)[heads],
         size=np.diff(heads, append=len(chosen)),
-        anchor=(symbols.name[chosen[heads]] * anchored[heads]).view(np.int64),
+        anchor=anchor.view(np.int64),
         anchored=anchored[heads],
     )
 
