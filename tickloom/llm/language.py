@@ -129,11 +129,19 @@ def _has_letter() -> Column:
 
 
 def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The sample is drawn on hashes, each task sending on only its best, and then picks texts."""
+    """The texts with the lowest hashes of each language.
+
+    Hashes are uniform, so a language's size says how low they must be. Only about twice as many
+    as are needed meet to be ranked, however much of the corpus the language holds.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     ticketed = usable.select("lang", "text", F.xxhash64("lang", "text").alias("ticket"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    ranked = ticketed.select("lang", "ticket").distinct().withColumn("rank", rank)
+    tickets = materialize(ticketed.select("lang", "ticket").distinct())
+    sizes = tickets.groupBy("lang").count()
+    sized = sized_join(tickets, sizes, "lang", "ticket", sizes.count())
+    expected_rank = (F.col("ticket") / float(2**64) + 0.5) * F.col("count")
+    ranked = sized.where(expected_rank <= 2 * per_language + 50).withColumn("rank", rank)
     drawn = materialize(ranked.where(F.col("rank") <= per_language).select("ticket"))
     return sized_join(ticketed, drawn, "ticket", "text", drawn.count()).distinct()
 
