@@ -4,8 +4,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_data import PAGES
+from tests.page_tree import page_text
 from tests.support import at, values
-from tickloom.functions.markup import main_text, read_page
+from tickloom.functions.markup import locate_text, main_text, read_page, text_preview
 from tickloom.functions.numbers import four_places
 from tickloom.functions.parsing import with_json
 from tickloom.functions.times import utc_text
@@ -33,6 +34,25 @@ def test_no_tag_soup_stops_the_extraction(fragments):
     assert read_page("".join(fragments))[1] is not None
 
 
+@given(
+    st.lists(st.sampled_from(["<p>", "</p>", "<b>", "<iframe>", "</iframe>", " ", "\xa0", "a😀"])),
+    st.integers(0, 12),
+)
+def test_length_and_opening_are_those_of_the_whole_text(fragments, length):
+    html = "<article>" + "".join(fragments)
+    (_, text), (_, whole) = locate_text(html), page_text(html)
+    assert (str(text), len(text), text.opening(length)) == (whole, len(whole), whole[:length])
+
+
+def test_texts_of_billions_of_characters_are_previewed(spark):
+    nested = ["<article>" + f"<p>{'x' * 10}" * paragraphs for paragraphs in (20_000, 100_000)]
+    pages = spark.createDataFrame(enumerate([None, "", *nested]), "id int, html string")
+    previews = pages.select("id", text_preview(F.col("html"), 3).alias("p")).select("id", "p.*")
+    length = 10 * sum(range(20_001)) + 19_999
+    expected = [(0, None, None), (1, 0, ""), (2, length, "xxx"), (3, 2**31 - 1, "xxx")]
+    assert values(previews, *previews.columns) == expected
+
+
 def test_four_places_agrees_with_python_on_every_half(spark):
     halves = spark.range(-20_001, 20_001).select((F.col("id") / 20_000).alias("x"))
     others = spark.createDataFrame([(0.03125,), (1234.56785,), (1e22,), (1e300,)], "x double")

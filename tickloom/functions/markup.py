@@ -1,6 +1,7 @@
 """The main text of an HTML page. Spark has no HTML parser, so this runs in Python tasks."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,34 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Nested paragraphs can make a text far longer than its page, so texts leave Python by size.
 _CHARACTERS_PER_BATCH = 8_000_000
+_LARGEST_INT = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class PageText:
+    """A text as `spans` of some `characters`, joined by spaces.
+
+    Nested paragraphs overlap, so this form stays as small as the page however long the text is.
+    """
+
+    characters: str = ""
+    spans: Sequence[tuple[int, int]] = ()
+
+    def __len__(self) -> int:
+        return sum(end - start for start, end in self.spans) + max(len(self.spans) - 1, 0)
+
+    def __str__(self) -> str:
+        return " ".join(self.characters[start:end] for start, end in self.spans)
+
+    def opening(self, length: int) -> str:
+        """The first `length` characters, without building the others."""
+        parts, missing = [], length
+        for start, end in self.spans:
+            if missing < 0:
+                break
+            parts.append(self.characters[start : min(end, start + missing)])
+            missing -= len(parts[-1]) + 1
+        return " ".join(parts)
 
 
 @dataclass(slots=True)
@@ -92,19 +121,39 @@ class _Outline(HTMLParser):
         except AssertionError:
             return self.parse_bogus_comment(i)
 
-    def text_of(self, element: _Element) -> str:
-        inside = self._texts[element.text_start : element.text_end]
-        return "".join(text for depth, text in inside if depth == element.embedding).strip()
+    def text_of(self, element: _Element) -> PageText:
+        return self._stripped_texts([element], element.embedding)
 
-    def paragraphs_of(self, element: _Element) -> list[str]:
+    def paragraphs_of(self, element: _Element) -> PageText:
         inside = self._paragraphs[element.paragraph_start : element.paragraph_end]
-        return [self.text_of(p) for p in inside if p.embedding == element.embedding]
-
-
-def read_page(
+        own = [p for p in inside if p.embedding == element.embedding]
+        return self._stripped_texts(own, element.embedding)
+
+    def _stripped_texts(self, elements: Sequence[_Element], embedding: int) -> PageText:
+        """Each element spans from its first to its last character that is no white space."""
+        texts, size, filled, starts, ends = [], 0, [], [], []
+        for place, (depth, text) in enumerate(self._texts):
+            if depth != embedding:
+                continue
+            if bare := text.strip():
+                filled.append(place)
+                starts.append(size + len(text) - len(text.lstrip()))
+                ends.append(starts[-1] + len(bare))
+            texts.append(text)
+            size += len(text)
+
+        def span(element: _Element) -> tuple[int, int]:
+            end = len(self._texts) if element.text_end is None else element.text_end
+            first, stop = bisect_left(filled, element.text_start), bisect_left(filled, end)
+            return (starts[first], ends[stop - 1]) if first < stop else (0, 0)
+
+        return PageText("".join(texts), [span(element) for element in elements])
+
+
+def locate_text(
     html: str | None, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
-) -> tuple[str, str | None]:
-    """Where the text of one page was found, and that text."""
+) -> tuple[str, PageText | None]:
+    """Where the text of one page was found, and that text in its compact form."""
     if html is None:
         return "failed", None
     page = _Outline([*containers, "title"], close_paragraphs)
@@ -112,10 +161,18 @@ def read_page(
     page.close()
     for selector in containers:
         if selector in page.first_match:
-            return selector, " ".join(page.paragraphs_of(page.first_match[selector]))
+            return selector, page.paragraphs_of(page.first_match[selector])
     if "title" in page.first_match:
         return "title", page.text_of(page.first_match["title"])
-    return "none", ""
+    return "none", PageText()
+
+
+def read_page(
+    html: str | None, containers: Sequence[str] = CONTAINERS, close_paragraphs: bool = False
+) -> tuple[str, str | None]:
+    """Where the text of one page was found, and that text."""
+    source, text = locate_text(html, containers, close_paragraphs)
+    return source, None if text is None else str(text)
 
 
 def main_text(
@@ -142,3 +199,29 @@ def main_text(
             yield pa.array(texts, result_type)
 
     return read_pages(html)
+
+
+def text_preview(
+    html: Column,
+    length: int,
+    containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
+) -> Column:
+    """A struct of the `text_length` of each page's `main_text` and its `opening` of `length`.
+
+    The text is never built, so time and memory follow the size of the page. Both fields are null
+    for a null page, and a length that no int can hold reads as the largest one.
+    """
+
+    def preview(page: str | None) -> tuple[int | None, str | None]:
+        _, text = locate_text(page, containers, close_paragraphs)
+        if text is None:
+            return None, None
+        return min(len(text), _LARGEST_INT), text.opening(length)
+
+    @F.arrow_udf("text_length int, opening string")
+    def preview_pages(pages: pa.Array) -> pa.Array:
+        result_type = pa.struct({"text_length": pa.int32(), "opening": pa.string()})
+        return pa.array([preview(page.as_py()) for page in pages], result_type)
+
+    return preview_pages(html)

@@ -1,4 +1,4 @@
-"""Words, tickers, links and snippets."""
+"""Words, tickers and links."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +30,3 @@ def fingerprint(text: Column | str) -> Column:
 def host(url: Column | str) -> Column:
     """The lower-cased host of `url`, or '' if it has no scheme."""
     return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
-
-
-def snippet(text: Column | str, length: int, more: str = "") -> Column:
-    """The first `length` characters of `text`, followed by `more` if there are others."""
-    suffix = F.when(F.length(text) > length, more).otherwise("")
-    return F.concat(F.substring(text, 1, length), suffix)

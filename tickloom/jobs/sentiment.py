@@ -27,8 +27,7 @@ def read_texts(
     close_paragraphs: bool = False,
 ) -> DataFrame:
     """The main text of every landed page."""
-    landed = inputs.spread(inputs.PAGE_RESPONSES.read(spark, downloads))
-    return pages.extract_texts(landed, containers, close_paragraphs)
+    return pages.extract_texts(_read_pages(spark, downloads), containers, close_paragraphs)
 
 
 def read_articles(
@@ -54,9 +53,10 @@ def read_replies(
     close_paragraphs: bool = False,
 ) -> DataFrame:
     """The full reply to every request, without storing anything."""
+    landed = _read_pages(spark, downloads)
     return replies.ensemble_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        read_texts(spark, downloads, containers, close_paragraphs),
+        pages.preview_texts(landed, replies.SNIPPET_LENGTH, containers, close_paragraphs),
         inputs.spread(inputs.MODEL_RESPONSES.read(spark, answers)),
         panel_of(inputs.CLASSIFIERS.read(spark, classifiers)),
     )
@@ -105,9 +105,10 @@ def answer_with_language_model(
     close_paragraphs: bool = False,
 ) -> DataFrame:
     """Reply to every request with the language model's landed text, or with an error."""
+    landed = _read_pages(spark, downloads)
     return generation.generated_replies(
         inputs.ARTICLE_REQUESTS.read(spark, requests),
-        read_texts(spark, downloads, containers, close_paragraphs),
+        pages.preview_texts(landed, generation.SNIPPET_LENGTH, containers, close_paragraphs),
         inputs.LLM_RESPONSES.read(spark, answers),
     )
 
@@ -145,6 +146,10 @@ def request_missing_sentiment(
     return land(missing.withColumn("requested_at", F.current_timestamp()), log, "request_id")
 
 
+def _read_pages(spark: SparkSession, downloads: str) -> DataFrame:
+    return inputs.spread(inputs.PAGE_RESPONSES.read(spark, downloads))
+
+
 def _export(documents: DataFrame, folder: str, schema: str) -> DataFrame:
     documents.write.options(**_DOCUMENT_FORMAT).json(folder)
     return documents.sparkSession.read.schema(schema).options(**_DOCUMENT_FORMAT).json(folder)

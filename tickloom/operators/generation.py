@@ -53,8 +53,11 @@ def prompts(
     )
 
 
-def generated_replies(requests: DataFrame, texts: DataFrame, responses: DataFrame) -> DataFrame:
-    """One reply per distinct request: the model's unparsed text, or a 400 or 500 and why."""
+def generated_replies(requests: DataFrame, previews: DataFrame, responses: DataFrame) -> DataFrame:
+    """One reply per distinct request: the model's unparsed text, or a 400 or 500 and why.
+
+    `previews` are the `pages.preview_texts` of the downloads.
+    """
     outputs = _newest(
         with_answer(responses).select(
             "request_id",
@@ -71,9 +74,8 @@ def generated_replies(requests: DataFrame, texts: DataFrame, responses: DataFram
     succeeded = F.col("error").isNull()
     status_code = F.when(succeeded, 200).when(F.col("error") == INVOCATION_FAILED, 500)
     outcome = ["text_length", "text_snippet", "llm_output"]
-    metrics = pages.text_metrics(texts, SNIPPET_LENGTH)
     return (
-        pages.with_page(pages.distinct_requests(requests), metrics)
+        pages.with_page(pages.distinct_requests(requests), pages.text_metrics(previews))
         .join(outputs, "request_id", "left")
         .withColumn("error", error)
         .select(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.markup import CONTAINERS, main_text
-from tickloom.functions.text import host, snippet
+from tickloom.functions.markup import CONTAINERS, main_text, text_preview
+from tickloom.functions.text import host
 from tickloom.operators.skew import keep_last, salted_join
 
 # Stands in for a missing company, and the error of a request whose page could not be had.
@@ -76,18 +76,28 @@ def extract_texts(
 
     This runs where the pages are read, so that no HTML is ever shuffled.
     """
-    identity = ["url", "fetched_at", "response_id"]
-    page = main_text(_html(), containers, close_paragraphs).alias("page")
-    return downloads.select(*identity, page).select(*identity, "page.*")
+    return _per_download(downloads, main_text(_html(), containers, close_paragraphs))
 
 
-def text_metrics(texts: DataFrame, snippet_length: int, more: str = "") -> DataFrame:
-    """Each URL's `text_length` and `text_snippet`, both null if its download failed."""
-    return latest_per_url(
-        texts,
-        F.length("text").alias("text_length"),
-        snippet("text", snippet_length, more).alias("text_snippet"),
-    )
+def preview_texts(
+    downloads: DataFrame,
+    snippet_length: int,
+    containers: Sequence[str] = CONTAINERS,
+    close_paragraphs: bool = False,
+) -> DataFrame:
+    """Like `extract_texts`, for those who need only each `text_length` and `opening`."""
+    preview = text_preview(_html(), snippet_length, containers, close_paragraphs)
+    return _per_download(downloads, preview)
+
+
+def text_metrics(previews: DataFrame, more: str = "") -> DataFrame:
+    """Each URL's `text_length` and `text_snippet`, both null if its download failed.
+
+    The snippet is the opening of `preview_texts`, followed by `more` if the text goes on.
+    """
+    suffix = F.when(F.col("text_length") > F.length("opening"), more).otherwise("")
+    snippet = F.concat("opening", suffix).alias("text_snippet")
+    return latest_per_url(previews, "text_length", snippet)
 
 
 def readable_requests(requests: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,6 +135,11 @@ def extraction_audit(texts: DataFrame) -> DataFrame:
     )
 
 
+def _per_download(downloads: DataFrame, page: Column) -> DataFrame:
+    identity = ["url", "fetched_at", "response_id"]
+    return downloads.select(*identity, page.alias("page")).select(*identity, "page.*")
+
+
 def _html() -> Column:
     """A download's body, or null if the download failed."""
     return F.when(F.col("status_code") < 400, F.col("body"))
