@@ -60,6 +60,15 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcasts
     assert_evenly_spread(joined, rows=30_000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_is_whole_with_more_hot_keys_than_it_salts(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 2)
+    rows = spark.range(5_000).selectExpr("id", "int(nullif(id % 6, 5)) AS k")
+    lookup = spark.createDataFrame(enumerate([0, 0, 1, 2, 3, None, 2**40]), "found int, k long")
+    joined = skew.salted_join(rows, lookup, "k", "id", how)
+    assert values(joined, "id", "found") == values(rows.join(lookup, "k", how), "id", "found")
+
+
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
 def test_components_of_a_shuffled_chain_and_a_hub(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)

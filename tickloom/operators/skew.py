@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 SALTS = 1024
 # Narrow rows (a key and a few numbers) of this many fit in some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# Hot keys are spotted in a sample. It shapes the partitions only, never the result.
+_SAMPLE_ONE_IN = 16
+_HOT_IN_SAMPLE = 8
+_MOST_HOT_KEYS = 100_000
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,15 +32,23 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has few rows per `key`, spreading hot keys over many tasks.
 
-    Rows are salted by `spread_by`, and a lookup row is copied only to the salts that its key
-    really uses, so rare keys cost nothing extra. Spark's adaptive skew handling does not cover
-    this case: it leaves a join alone when one side is an aggregate by the join key.
+    Only the rows of hot keys are salted, by `spread_by`, and only their lookup rows are copied.
+    Spark's adaptive skew handling does not cover this case: it leaves a join alone when one side
+    is an aggregate by the join key. `how` is "inner" or "left".
 
-    `rows` is read twice; materialize it first if it is costly.
+    `rows` is read a second time for a sample; materialize it first if it is costly.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    hot = F.broadcast(_hot_keys(rows, key, spread_by))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def sized_join(
@@ -64,6 +76,15 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left_anti")
 
 
+def _hot_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The hashes of a bounded number of the commonest keys, each with salts to suit its size."""
+    sample = rows.where(F.hash(spread_by) % _SAMPLE_ONE_IN == 0)
+    sizes = sample.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    frequent = sizes.where(F.col("count") >= _HOT_IN_SAMPLE)
+    hottest = frequent.orderBy(F.desc("count"), "_key_hash").limit(_MOST_HOT_KEYS)
+    return hottest.select("_key_hash", F.least("count", F.lit(SALTS)).alias("_salts"))
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,
