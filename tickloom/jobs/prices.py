@@ -16,7 +16,7 @@ def load_history(
     What cannot be read goes to `quarantine` with a reason. A load without any price keeps the
     old dataset, unless `allow_empty`.
     """
-    landed = inputs.HISTORY_RESPONSES.read(spark, responses).dropDuplicates(["response_id"])
+    landed = inputs.spread(inputs.HISTORY_RESPONSES.read(spark, responses))
     store_history(landed, dataset, quarantine, allow_empty)
     return stores.price_history(spark, dataset).read()
 
@@ -24,8 +24,9 @@ def load_history(
 def store_history(
     landed: DataFrame, dataset: str, quarantine: str, allow_empty: bool = False
 ) -> DataFrame:
-    """The work of `load_history` on distinct responses. Returns every pair as it was checked."""
-    spark, pairs = landed.sparkSession, materialize(history.checked_pairs(landed))
+    """The work of `load_history` on some responses. Returns every pair as it was checked."""
+    spark = landed.sparkSession
+    pairs = history.checked_pairs(materialize(history.distinct_series(landed)))
     stores.history_quarantine(spark, quarantine).upsert(history.rejects(pairs))
     stores.price_history(spark, dataset).replace(history.price_rows(pairs), allow_empty)
     return pairs
@@ -35,7 +36,7 @@ def quarantine_history(spark: SparkSession, responses: str, quarantine: str) ->
     """Check landed histories without loading them, and return what a load would refuse."""
     landed = inputs.spread(inputs.HISTORY_RESPONSES.read(spark, responses))
     table = stores.history_quarantine(spark, quarantine)
-    table.upsert(history.rejects(history.checked_pairs(landed)))
+    table.upsert(history.rejects(history.checked_pairs(history.checked_series(landed))))
     return table.read()
 
 
@@ -53,7 +54,7 @@ def refresh_history(spark: SparkSession, responses: str, dataset: str) -> DataFr
         untried = untried.where(F.col("run_ts") >= F.timestamp_micros(F.lit(stored[0])))
     while (newest := untried.agg(F.max(run)).first()[0]) is not None:
         run_ts = F.timestamp_micros(F.lit(newest))
-        of_run = untried.where(F.col("run_ts") == run_ts).dropDuplicates(["response_id"])
+        of_run = history.distinct_series(inputs.spread(untried.where(F.col("run_ts") == run_ts)))
         if table.replace(history.price_rows(history.checked_pairs(of_run)), allow_empty=False):
             break
         untried = untried.where(F.col("run_ts") < run_ts)

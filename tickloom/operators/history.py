@@ -16,6 +16,8 @@ PRICE_METRIC = "Price"
 # Of several prices for one symbol and day, the last in this order counts.
 PRICE_PRECEDENCE = ("run_ts", "response_id", "pair_pos")
 
+_RESPONSE = ("response_id", "stock_name", "run_ts", "refusal")
+
 
 def price_series(responses: DataFrame) -> DataFrame:
     """Each response with the `pairs` of its first price dataset, or the `refusal` of it."""
@@ -42,30 +44,38 @@ def price_series(responses: DataFrame) -> DataFrame:
     )
 
 
-def checked_pairs(responses: DataFrame) -> DataFrame:
-    """One row per [date, price] pair, with the `reason` for refusing it or null.
+def checked_series(responses: DataFrame) -> DataFrame:
+    """Each response's `refusal`, or its `dates` and `prices`, which are null where unusable.
 
-    A response refused as a whole gives one row with `pair_pos` -1. Nothing is shuffled, and
-    copies of a response stay.
+    At twelve bytes a pair, this is the form in which to shuffle or checkpoint a history.
     """
-    pairs = price_series(responses).select(
-        "response_id",
-        "stock_name",
-        "run_ts",
-        "refusal",
-        F.posexplode_outer("pairs").alias("pair_pos", "pair"),
-    )
-    typed = with_costly_columns(
-        pairs, date=iso_day(F.get("pair", 0)), price=finite_number(F.get("pair", 1))
+    return price_series(responses).select(
+        *_RESPONSE,
+        F.transform("pairs", lambda pair: iso_day(F.get(pair, 0))).alias("dates"),
+        F.transform("pairs", lambda pair: finite_number(F.get(pair, 1))).alias("prices"),
     )
-    fault = F.when(F.col("date").isNull(), "bad_date").when(F.col("price").isNull(), "bad_price")
-    return typed.select(
+
+
+def distinct_series(responses: DataFrame) -> DataFrame:
+    """The `checked_series` of each response once, however often it was delivered."""
+    return checked_series(responses).dropDuplicates(["response_id"])
+
+
+def checked_pairs(series: DataFrame) -> DataFrame:
+    """One row per date and price of `checked_series`, with the `reason` for refusing it or null.
+
+    A response refused as a whole gives one row with `pair_pos` -1. Nothing is shuffled.
+    """
+    pair = F.posexplode_outer(F.arrays_zip("dates", "prices")).alias("pair_pos", "pair")
+    date, price = F.col("pair.dates"), F.col("pair.prices")
+    fault = F.when(date.isNull(), "bad_date").when(price.isNull(), "bad_price")
+    return series.select(*_RESPONSE, pair).select(
         "response_id",
         F.coalesce("pair_pos", F.lit(-1)).alias("pair_pos"),
         "stock_name",
         "run_ts",
-        "date",
-        "price",
+        date.alias("date"),
+        price.alias("price"),
         F.coalesce("refusal", fault).alias("reason"),
     )
 
@@ -122,7 +132,7 @@ def price_revisions(responses: DataFrame) -> DataFrame:
 
 
 def _positive_prices(responses: DataFrame) -> DataFrame:
-    pairs = checked_pairs(responses.where(F.col("status_code") == 200))
+    pairs = checked_pairs(checked_series(responses.where(F.col("status_code") == 200)))
     return pairs.where(F.col("date").isNotNull() & (F.col("price") > 0)).select(
         F.col("stock_name").alias("symbol"), "date", "price", *PRICE_PRECEDENCE
     )
