@@ -91,6 +91,12 @@ def test_redaction_hides_values_and_nothing_else(spark):
     assert_same_rows(values(redacted, "doc_id", "text"), [(i, expected.get(t, t)) for i, t in rows])
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    documents = frame(spark, [(1, f"é {HEX} and so on\n" * 50_000)])
+    redacted = credentials.redact_secrets(documents).selectExpr("sha2(text, 256) AS digest")
+    assert values(redacted, "digest") == [corpora.digest("é [REDACTED] and so on\n" * 50_000)]
+
+
 def test_sample_corpus(spark, sample_dir):
     columns = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
     expected = []

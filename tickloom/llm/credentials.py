@@ -16,7 +16,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import document_id, document_key, keyed_rows, whole_text, with_new_text
+from tickloom.llm.documents import (
+    bind,
+    document_id,
+    document_key,
+    keyed_rows,
+    whole_text,
+    with_new_text,
+)
 from tickloom.session import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -224,8 +231,10 @@ def _outside(text: Column, starts: Column, ends: Column) -> Column:
     def is_real(gap: Column, place: Column) -> Column:
         return (gap["first"] < gap["stop"]) | (place == 0) | (place == F.size(starts))
 
-    def content(gap: Column) -> Column:
-        size = gap["stop"] - gap["first"]
-        return F.substring(text.cast("binary"), gap["first"] + 1, size).cast("string")
+    def contents(utf8: Column) -> Column:
+        def content(gap: Column) -> Column:
+            return F.substring(utf8, gap["first"] + 1, gap["stop"] - gap["first"]).cast("string")
+
+        return F.transform(F.filter(gaps, is_real), content)
 
-    return F.transform(F.filter(gaps, is_real), content)
+    return bind(text.cast("binary"), contents)
