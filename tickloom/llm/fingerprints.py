@@ -101,8 +101,9 @@ def merge_sketches(
 ) -> DataFrame:
     """One merged `sketch` for each value of `keys`, such as per document or per source.
 
-    Spark ranks within each task before it shuffles, so a key that holds much of the table sends
-    on only k hashes per task. Null is a key like any other, and a null sketch counts as empty.
+    Hashes are first made distinct, which spreads a key that holds much of the table over all tasks.
+    Each task then sends on only its k lowest. Null is a key like any other, and a null sketch
+    counts as empty.
     """
     group = F.struct(*keys).alias("group")
     hashes = parts.select(group, F.explode_outer("sketch").alias("hash")).distinct()
