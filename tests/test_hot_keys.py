@@ -60,6 +60,13 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, no_broadcasts
     assert_evenly_spread(joined, rows=30_000)
 
 
+def test_salted_join_spreads_a_key_of_several_fields(spark, no_broadcasts):
+    rows = spark.range(9_000).selectExpr("struct(id) AS id", "struct(id % 2 AS a, 'b' AS b) AS k")
+    lookup = spark.range(3).selectExpr("struct(id AS a, 'b' AS b) AS k", "id AS found")
+    joined = skew.salted_join(rows, lookup, "k", "id")
+    assert_evenly_spread(joined.where("found = id.id % 2"), rows=9_000)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_is_whole_with_more_hot_keys_than_it_salts(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 2)
