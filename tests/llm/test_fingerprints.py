@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,13 @@ def test_parts_merge_into_the_sketch_of_the_whole(spark):
     merged = merge_sketches(fingerprint_documents(frame(spark, 2 * parts + others)), ["doc_id"])
     whole = fingerprint_documents(frame(spark, [(1, " ".join(found)), *others]))
     assert values(merged, "doc_id", "sketch") == values(whole, "doc_id", "sketch")
+
+
+def test_a_hot_key_full_of_copies_is_merged_exactly(spark):
+    copies = [(1, prose("copied", 300))] * 400
+    rows = [*copies, *[(n % 3, prose(n, 20)) for n in range(200)], (1, None)]
+    sketches, hashes = fingerprint_documents(frame(spark, rows, partitions=7)), defaultdict(set)
+    for doc_id, sketch in values(sketches, "doc_id", "sketch"):
+        hashes[doc_id].update(sketch)
+    merged = merge_sketches(sketches.withColumnRenamed("doc_id", "lane"), ["lane"])
+    assert values(merged, "lane", "sketch") == [(n, sorted(hashes[n])[:128]) for n in range(3)]

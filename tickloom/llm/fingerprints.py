@@ -16,6 +16,7 @@ from tickloom.llm.documents import bind, document_id, words_of
 # A long text is sketched in parts of this many shingles, which are merged one by one.
 _PART_SHINGLES = 1024
 _LARGEST_HASH = 2**63 - 1
+_MERGE_LANES = 1024
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,23 @@ def merge_sketches(
 ) -> DataFrame:
     """One merged `sketch` for each value of `keys`, such as per document or per source.
 
-    Hashes are first made distinct, which spreads a key that holds much of the table over all tasks.
-    Each task then sends on only its k lowest. Null is a key like any other, and a null sketch
-    counts as empty.
+    A key is merged in lanes first, so its last task gets at most k hashes per lane, however much of
+    the table the key holds. Null is a key like any other, and a null sketch counts as empty.
     """
     group = F.struct(*keys).alias("group")
-    hashes = parts.select(group, F.explode_outer("sketch").alias("hash")).distinct()
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.asc_nulls_last("hash")))
-    lowest = hashes.withColumn("rank", rank).where(F.col("rank") <= method.k)
-    merged = lowest.groupBy("group").agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+    hashes = parts.select(group, F.explode_outer("sketch").alias("hash"))
+    laned = hashes.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    lowest = _lowest(_lowest(laned, method.k, "group", "lane").distinct(), method.k, "group")
+    merged = lowest.groupBy("group").agg(F.sort_array(F.collect_set("hash")).alias("sketch"))
     return merged.select("group.*", "sketch")
 
 
+def _lowest(hashes: DataFrame, k: int, *key: str) -> DataFrame:
+    """The rows of each key's k lowest hashes. Up to k = 1,000, Spark shuffles only a task's own."""
+    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last("hash")))
+    return hashes.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+
+
 def _up_to(hashes: Column, horizon: Column) -> Column:
     return bind(horizon, lambda highest: F.filter(hashes, lambda value: value <= highest))
 
