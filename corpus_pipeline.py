@@ -1,14 +1,20 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return rows with the columns of
-`docs`. Null, empty, repeated and clashing input is handled as each stage's operator documents.
+`docs`. Every stage reads long texts whole, accepts null ids and repeated rows, is not misled by
+extra columns of any name, and turns an empty table into an empty one. Ties are settled as each
+stage's operator documents.
 """
 
+import argparse
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import credentials, lines, packing, quality, simhash, tokens
 from tickloom.llm.queries import END_OF_DOCUMENT_ID, read_table
-from tickloom.session import work_folder
+from tickloom.session import build_session, work_folder
+from tickloom.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +52,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to `documents.parquet` in `sf_dir`, and return the last one's result.
 
     Each stage is written as Parquet under `output_dir`, by default a new folder under
     `spark.checkpoint.dir`, and read again by the next, so a lost executor costs one stage at most.
+
+    With `resume`, the stages that an earlier run over the same documents finished in `output_dir`
+    are read, not computed. Without it, their folders are an error. Nothing is ever overwritten.
     """
     folder = output_dir or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_or_free(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not (resume and _is_finished(spark, path)):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages from the command line, and print the size of the result."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder that gets each stage's result")
+    parser.add_argument("--resume", action="store_true", help="keep the stages finished in --out")
+    options = parser.parse_args(arguments)
+    packed = run(build_session(), options.data_dir, options.out, options.resume)
+    sequences, total = packed.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
+    print(f"{total or 0} tokens in {sequences} sequences")
+
+
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has("_SUCCESS")
+
+
+def _finished_or_free(spark: SparkSession, path: str) -> str:
+    """The first of `path`, `path-2` and so on that no stopped run has left half written."""
+    attempts = (path if number == 1 else f"{path}-{number}" for number in count(1))
+    return next(at for at in attempts if _is_finished(spark, at) or not Folder(spark, at).has())
+
+
+if __name__ == "__main__":
+    main()
