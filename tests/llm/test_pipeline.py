@@ -1,10 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, cluttered, prose
-from tests.support import values
+from tests.support import files_under, values
 from tickloom.llm import fingerprints, queries
 
 REPORTS = [
@@ -19,6 +20,7 @@ REPORTS = [
     queries.bpe_round_trip,
     corpus_pipeline.run,
 ]
+ODD_IDS = [None, None, None, -5, 101, 102, 103, 104, 105, 106, 106, 107, 107, 108, 109]
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,59 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
     assert sum(values(packed, "length")) == tokens
 
 
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.filter_quality, [None, None, -5, 106, 106, 107, 107, 108]),
+        (corpus_pipeline.dedup_lines, ODD_IDS),
+        (corpus_pipeline.dedup_documents, [None, -5, 101, 104, 105, 106, 107, 107, 108, 109]),
+        (corpus_pipeline.redact_secrets, ODD_IDS),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_empty_tables_by_itself(spark, empty_dir, stage, staying):
+    documents = cluttered(spark, ODD_ROWS)
+    result = stage(spark, documents, empty_dir).cache()
+    assert values(result, "doc_id") == staying
+    corpora.assert_clutter_is_intact(result, documents)
+    nothing = stage(spark, queries.read_table(spark, empty_dir), empty_dir)
+    assert nothing.dtypes == documents.dtypes and nothing.isEmpty()
+
+
+def test_the_last_stage_places_every_token_of_odd_rows(spark, empty_dir, tokenizer):
+    packed = corpus_pipeline.pack_sequences(spark, cluttered(spark, ODD_ROWS), empty_dir)
+    assert values(packed.where("piece = 0"), "doc_id") == ODD_IDS
+    tokens = sum(len(tokenizer.encode(text or "").ids) + 1 for _, text in ODD_ROWS)
+    assert sum(values(packed, "length")) == tokens
+
+
+def test_a_stopped_run_is_resumed_behind_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, out = [], tmp_path / "out"
+
+    def doubling(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.selectExpr("2 * doc_id AS doc_id")
+
+        return name, stage
+
+    def run(*names, resume=True):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(doubling, names)))
+        return values(corpus_pipeline.run(spark, str(tmp_path), str(out), resume), "doc_id")
+
+    corpora.frame(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert run("first") == [2]
+    # The broken file is made up for the test, as what a stop in the second stage leaves behind.
+    (out / "second").mkdir()
+    (out / "second/part-0.parquet").write_text("cut short")
+    earlier_files = files_under(out)
+
+    assert run("first", "second", "third") == run("first", "second", "third") == [8]
+    assert started == ["first", "second", "third"]
+    assert set(earlier_files) < set(files_under(out))
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("first", resume=False)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_dir, report):
     result = report(spark, empty_dir)
