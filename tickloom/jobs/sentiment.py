@@ -36,11 +36,18 @@ def read_articles(
     downloads: str,
     containers: Sequence[str] = CONTAINERS,
     close_paragraphs: bool = False,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct requests whose page was fetched, each with the page's `text`."""
-    asked = pages.distinct_requests(inputs.ARTICLE_REQUESTS.read(spark, requests))
-    texts = read_texts(spark, downloads, containers, close_paragraphs)
-    return pages.readable_requests(asked, texts)
+    """The distinct requests whose page was fetched, each with the page's `text`.
+
+    Those whose `request_id` is in `settled` are left out before any page is parsed for them.
+    """
+    asked = inputs.ARTICLE_REQUESTS.read(spark, requests)
+    if settled is not None:
+        asked = materialize(asked.join(settled, "request_id", "left_anti"))
+    landed = pages.needed_downloads(_read_pages(spark, downloads), asked)
+    texts = pages.extract_texts(landed, containers, close_paragraphs)
+    return pages.readable_requests(pages.distinct_requests(asked), texts)
 
 
 def read_replies(
@@ -53,9 +60,10 @@ def read_replies(
     close_paragraphs: bool = False,
 ) -> DataFrame:
     """The full reply to every request, without storing anything."""
-    landed = _read_pages(spark, downloads)
+    asked = inputs.ARTICLE_REQUESTS.read(spark, requests)
+    landed = pages.needed_downloads(_read_pages(spark, downloads), asked)
     return replies.ensemble_replies(
-        inputs.ARTICLE_REQUESTS.read(spark, requests),
+        asked,
         pages.preview_texts(landed, replies.SNIPPET_LENGTH, containers, close_paragraphs),
         inputs.spread(inputs.MODEL_RESPONSES.read(spark, answers)),
         panel_of(inputs.CLASSIFIERS.read(spark, classifiers)),
@@ -105,9 +113,10 @@ def answer_with_language_model(
     close_paragraphs: bool = False,
 ) -> DataFrame:
     """Reply to every request with the language model's landed text, or with an error."""
-    landed = _read_pages(spark, downloads)
+    asked = inputs.ARTICLE_REQUESTS.read(spark, requests)
+    landed = pages.needed_downloads(_read_pages(spark, downloads), asked)
     return generation.generated_replies(
-        inputs.ARTICLE_REQUESTS.read(spark, requests),
+        asked,
         pages.preview_texts(landed, generation.SNIPPET_LENGTH, containers, close_paragraphs),
         inputs.LLM_RESPONSES.read(spark, answers),
     )

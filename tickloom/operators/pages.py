@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.markup import CONTAINERS, main_text, text_preview
 from tickloom.functions.text import host
-from tickloom.operators.skew import keep_last, salted_join
+from tickloom.operators.skew import are_few, keep_last, salted_join, sift
 
 # Stands in for a missing company, and the error of a request whose page could not be had.
 DEFAULT_COMPANY = "a company"
@@ -15,6 +15,9 @@ FETCH_FAILED = "Failed to fetch article"
 # The classifiers accept this many characters.
 MODEL_INPUT_LENGTH = 512
 
+_ORDER = ("fetched_at", "response_id")
+_IDENTITY = ("url", *_ORDER)
+
 
 def has_url() -> Column:
     """Whether a request names a page at all."""
@@ -33,8 +36,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def latest_per_url(downloads: DataFrame, *columns: Column | str) -> DataFrame:
     """`url` and `columns` of each URL's last download, even if an earlier one did better."""
-    order = ["fetched_at", "response_id"]
-    return keep_last(downloads.select("url", *order, *columns), ["url"], order).drop(*order)
+    return keep_last(downloads.select(*_IDENTITY, *columns), ["url"], _ORDER).drop(*_ORDER)
+
+
+def needed_downloads(downloads: DataFrame, requests: DataFrame) -> DataFrame:
+    """The downloads to parse for `requests`: at least the last one of each URL that they name.
+
+    While the requests are few, superseded and unrequested pages are sifted out where they lie.
+    Beyond that all stay, since sifting would then shuffle their HTML.
+    """
+    if not are_few(requests):
+        return downloads
+    requested = sift(downloads.select(*_IDENTITY), requests, "url")
+    return sift(downloads, keep_last(requested, ["url"], _ORDER), *_IDENTITY)
 
 
 def fetched_urls(downloads: DataFrame) -> DataFrame:
@@ -136,8 +150,7 @@ def extraction_audit(texts: DataFrame) -> DataFrame:
 
 
 def _per_download(downloads: DataFrame, page: Column) -> DataFrame:
-    identity = ["url", "fetched_at", "response_id"]
-    return downloads.select(*identity, page.alias("page")).select(*identity, "page.*")
+    return downloads.select(*_IDENTITY, page.alias("page")).select(*_IDENTITY, "page.*")
 
 
 def _html() -> Column:

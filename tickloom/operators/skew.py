@@ -71,11 +71,22 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     While the rows are few, their keys sift the table where it lies, so that it is not shuffled.
     """
     known = table.select(key)
-    if rows.count() <= BROADCAST_ROWS:
+    if are_few(rows):
         known = F.broadcast(known.join(F.broadcast(rows.select(key)), key, "left_semi"))
     return rows.join(known, key, "left_anti")
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Count the rows, and say whether a short key of each may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
+
+
+def sift(rows: DataFrame, few: DataFrame, *key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `few`, and any that hash alike. They are not shuffled."""
+    hashes = F.broadcast(few.select(F.xxhash64(*key).alias("_key_hash")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+
+
 def _hot_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The hashes of a bounded number of the commonest keys, each with salts to suit its size."""
     sample = rows.where(F.hash(spread_by) % _SAMPLE_ONE_IN == 0)
