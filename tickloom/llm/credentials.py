@@ -113,17 +113,18 @@ def redact_secrets(
     """Every row, with the value of each secret and identifier found replaced by `placeholder`.
 
     Values that overlap or touch share one placeholder. Rows without findings, null texts among
-    them, stay as they are, and only texts that hold a candidate are shuffled.
+    them, stay as they are, and only texts that hold a candidate are checkpointed and shuffled.
     """
-    hidden = _findings(documents, detectors, reach).where(F.col("role") != ENDPOINT)
+    suspect = _is_suspect(whole_text(), detectors)
+    suspects = materialize(documents.where(suspect))
+    hidden = _findings(suspects, detectors, reach).where(F.col("role") != ENDPOINT)
     cuts = hidden.groupBy("doc_key").agg(
         F.sort_array(F.collect_list("value_start_byte")).alias("starts"),
         F.sort_array(F.collect_list("end_byte")).alias("ends"),
     )
-    suspect = _is_suspect(whole_text(), detectors)
-    suspects = keyed_rows(documents.where(suspect)).join(cuts, "doc_key", "left")
+    marked = keyed_rows(suspects).join(cuts, "doc_key", "left")
     rest = _outside(F.col("row.text"), F.col("starts"), F.col("ends"))
-    return with_new_text(suspects, F.array_join(rest, placeholder)).union(documents.where(~suspect))
+    return with_new_text(marked, F.array_join(rest, placeholder)).union(documents.where(~suspect))
 
 
 def _findings(documents: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
