@@ -1,13 +1,12 @@
 """The items of RSS documents.
 
-Spark's XML parser reads the plain ones, which are nearly all, with a declared schema. It knows
-neither namespaces nor entity declarations, and stops at the end of the root, so every other
-document goes to a strict parser in Python. That one never loads external entities.
+Spark's XML parser reads the plain ones with a declared schema. It knows neither namespaces nor
+entity declarations, and stops at the end of the root, so every other document, including any that
+declares a prefix, goes to a strict parser in Python. That one never loads external entities.
 """
 
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,9 @@ def with_items(responses: DataFrame) -> DataFrame:
     feed = F.from_xml(F.when(_is_plain(body), body), FEED_SCHEMA, _KEEP_SPACES)
     listed = F.flatten(F.array_compact("_feed.channel.item"))
     trusted = F.when(F.isnull("_feed._corrupt_record") & (F.array_size(listed) > 0), listed)
-    strict = F.arrow_udf(_parse_strictly, ITEMS)(F.when(F.isnull("_trusted"), body))
+    # Parsed feeds take many times their size in memory. Without Arrow, Spark hands a worker a
+    # hundred of them at a time instead of ten thousand.
+    strict = F.udf(_items_of, ITEMS, useArrow=False)(F.when(F.isnull("_trusted"), body))
     parsed = with_costly_columns(responses, _feed=feed).withColumn("_trusted", trusted)
     both = parsed.withColumn("_strict", strict)
     either = with_costly_columns(both, items=F.coalesce("_trusted", "_strict"))
@@ -62,12 +63,9 @@ def _is_plain(body: Column) -> Column:
     )
 
 
-def _parse_strictly(bodies: pa.Array) -> pa.Array:
-    items = pa.list_(pa.struct(dict.fromkeys(FIELDS, pa.string())))
-    return pa.array([_items_of(body) if body else None for body in bodies.to_pylist()], items)
-
-
-def _items_of(body: str) -> list[dict[str, str | None]] | None:
+def _items_of(body: str | None) -> list[dict[str, str | None]] | None:
+    if not body:
+        return None
     try:
         items = ElementTree.fromstring(body).iterfind("channel/item")
     except ElementTree.ParseError:
