@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import feed, item, write_all
 from tests.support import at, values, write_input
+from tickloom.plans.news import queries as news
 from tickloom.plans.research import queries as research
 from tickloom.sources import inputs
 
@@ -56,3 +57,9 @@ def test_scoring_the_news_holds_few_feeds(spark, long_feeds_dir, worker_growth_m
     expected = [(link, symbol, "not_requested") for link in LINKS for symbol in ("ALFA", "ALFA.NS")]
     assert values(verdicts, "link", "symbol", "stage") == expected
     assert worker_growth_mb() < MAX_GROWTH_MB
+
+
+def test_the_run_report_holds_few_feeds(spark, long_feeds_dir, worker_growth_mb):
+    report = news.news_run_report(spark, long_feeds_dir)
+    assert values(report, "responses", "items", "new_articles") == [(FEEDS, FEEDS, len(LINKS))]
+    assert worker_growth_mb() < MAX_GROWTH_MB
