@@ -63,3 +63,9 @@ def test_the_run_report_holds_few_feeds(spark, long_feeds_dir, worker_growth_mb)
     report = news.news_run_report(spark, long_feeds_dir)
     assert values(report, "responses", "items", "new_articles") == [(FEEDS, FEEDS, len(LINKS))]
     assert worker_growth_mb() < MAX_GROWTH_MB
+
+
+def test_the_ingest_holds_few_feeds(spark, long_feeds_dir, worker_growth_mb):
+    archive = news.news_ingest(spark, long_feeds_dir)
+    assert values(archive, "link", "description") == [(link, DESCRIPTION) for link in LINKS]
+    assert worker_growth_mb() < MAX_GROWTH_MB
