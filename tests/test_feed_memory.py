@@ -11,7 +11,8 @@ from tests.awkward_data import feed, item, write_all
 from tests.support import at, values, write_input
 from tickloom.plans.news import queries as news
 from tickloom.plans.research import queries as research
-from tickloom.sources import inputs
+from tickloom.sources import inputs, stores
+from tickloom.streaming.news import stream_news
 
 FEEDS = 4000
 LINKS = [f"long-{n}" for n in range(5)]
@@ -69,3 +70,13 @@ def test_the_ingest_holds_few_feeds(spark, long_feeds_dir, worker_growth_mb):
     archive = news.news_ingest(spark, long_feeds_dir)
     assert values(archive, "link", "description") == [(link, DESCRIPTION) for link in LINKS]
     assert worker_growth_mb() < MAX_GROWTH_MB
+
+
+def test_the_stream_holds_few_feeds(spark, awkward_dir, tmp_path, worker_growth_mb):
+    write_long_feeds(tmp_path / "in" / "feeds.parquet")
+    keywords = inputs.COMPANY_KEYWORDS.path_in(awkward_dir)
+    folders = [f"{tmp_path}/{name}" for name in ("registry", "archive", "quarantine", "checkpoint")]
+    stream_news(spark, f"{tmp_path}/in", keywords, *folders).awaitTermination()
+    archive = stores.news_archive(spark, f"{tmp_path}/archive").read()
+    assert values(archive, "link", "description") == [(link, DESCRIPTION) for link in LINKS]
+    assert worker_growth_mb() < MAX_GROWTH_MB
