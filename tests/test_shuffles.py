@@ -2,9 +2,12 @@
 
 import pytest
 
-from tests.support import at, values, write_input
+from tests import brute_force
+from tests.awkward_data import history_body, prices
+from tests.support import assert_same_rows, at, read_input, rows_of, values, write_input
+from tickloom.cli import QUERIES
 from tickloom.jobs import sentiment
-from tickloom.operators import replies
+from tickloom.operators import history, replies, skew
 from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 
@@ -69,3 +72,57 @@ def test_odd_requests_are_stored_once_per_url_and_time(spark, scoring_inputs, tm
 def test_no_requests_store_no_verdicts(spark, scoring_inputs, tmp_path):
     assert sentiment.score_requests(spark, *scoring_inputs([]), f"{tmp_path}/verdicts").isEmpty()
     assert stores.sentiment(spark, f"{tmp_path}/verdicts").read().isEmpty()
+
+
+def landed_histories(spark, folder, responses):
+    """Land (id, symbol, day of the run, pairs) responses in one file, and read them."""
+    rows = [
+        {"response_id": n, "stock_name": symbol, "run_ts": day and at(days=day), "status_code": 200}
+        | {"body": pairs and history_body(prices(*pairs))}
+        for n, symbol, day, pairs in responses
+    ]
+    path = write_input(inputs.HISTORY_RESPONSES, folder / "histories.parquet", rows)
+    return inputs.HISTORY_RESPONSES.read(spark, path)
+
+
+def test_the_backtest_shuffles_whole_series_and_no_single_prices(spark, awkward_dir):
+    backtest = QUERIES["sentiment_backtest"](spark, awkward_dir)
+    assert shuffled_rows(backtest, "price") == shuffled_rows(backtest, "daily_return") == 0
+    responses = read_input(inputs.HISTORY_RESPONSES, awkward_dir)
+    assert 0 < shuffled_rows(backtest, "prices") <= len(responses)
+
+
+def test_an_often_fetched_symbol_is_reduced_before_any_shuffle(spark, tmp_path):
+    responses = [(n, "B" if n == 1 else "A", n, [["2024-03-04", n]]) for n in range(1, 501)]
+    daily = history.daily_prices(landed_histories(spark, tmp_path, responses))
+    assert values(daily, "symbol", "price") == [("A", 500), ("B", 1)]
+    assert shuffled_rows(daily, "prices") == 1
+    assert shuffled_rows(daily, "date") <= 2
+
+
+@pytest.mark.parametrize("copies", [1, 12, 40])
+def test_odd_histories_give_the_same_prices_however_often_they_came(spark, tmp_path, copies):
+    responses = [
+        (1, "A", 1, [["2024-03-04", 1], ["2024-03-05", 2], ["2024-03-05", 3]]),
+        (2, "A", 2, [["2024-03-04", 4], ["2024-03-05", 0], ["never", 5]]),
+        (3, "A", None, [["2024-03-04", 6]]),
+        (4, None, 1, [["2024-03-04", 7]]),
+        (None, None, 1, [["2024-03-04", 8]]),
+        (4, "B", 1, [["2024-03-04", 9]]),
+        (5, "C", 1, None),
+    ]
+    daily = history.daily_prices(landed_histories(spark, tmp_path, responses * copies))
+    expected = [(None, 7, 4, 0), ("A", 3, 1, 2), ("A", 4, 2, 0), ("B", 9, 4, 0)]
+    assert values(daily, "symbol", "price", "response_id", "pair_pos") == expected
+
+
+def test_no_histories_give_no_prices(spark, tmp_path):
+    assert history.daily_prices(landed_histories(spark, tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["sentiment_backtest", "price_trend_signals", "sector_index"])
+def test_results_are_the_same_when_some_symbols_are_frequent(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(history, "MOST_SERIES_PER_SYMBOL", 1)
+    monkeypatch.setattr(skew, "_MOST_HOT_KEYS", 10)
+    rows = rows_of(QUERIES[name](spark, sample_dir))
+    assert_same_rows(rows, brute_force.by_sql(name, sample_dir))

Shuffle price histories once, as whole series by symbol

Symptom: sentiment_backtest shuffled 93 MB for 0.02 GB of input.
Evidence: Prices crossed three shuffles as a row each: by symbol and date (44.1 MB), by symbol for returns (9.9 MB), and by symbol again to meet the news (16.1 MB).
Fix: Shuffle each response's series by symbol before unfolding it (8.3 MB) and bring the news to that partitioning. Symbols with more than 32 responses are still reduced where they are read, so none can swamp a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 546 s, shuffle 1.05 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 149 MB; at 6 GB of input CPU 1784 -> 1539 s, shuffle 6.39 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.33 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 738 -> 411 MB; with hot keys, at 1 GB of input CPU 534 -> 546 s, shuffle 1.04 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 201 -> 149 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite_number
 from tickloom.functions.parsing import with_costly_columns, with_json
 from tickloom.functions.times import iso_day
-from tickloom.operators.skew import keep_last
+from tickloom.operators.skew import keep_last, split_by_frequency
 
 HISTORY_BODY = "struct<datasets: variant>"
 DATASETS = "array<struct<metric: variant, values: variant>>"
@@ -15,6 +15,8 @@ PRICE_METRIC = "Price"
 
 # Of several prices for one symbol and day, the last in this order counts.
 PRICE_PRECEDENCE = ("run_ts", "response_id", "pair_pos")
+# Up to this many responses of one symbol may meet in one task.
+MOST_SERIES_PER_SYMBOL = 32
 
 _RESPONSE = ("response_id", "stock_name", "run_ts", "refusal")
 
@@ -107,15 +109,28 @@ def year_and_month(date: str) -> list[Column]:
 
 
 def daily_prices(responses: DataFrame) -> DataFrame:
-    """One positive price per symbol and date, the newest winning, with where it came from."""
-    return keep_last(_positive_prices(responses), ["symbol", "date"], PRICE_PRECEDENCE)
+    """One positive price per symbol and date, the newest winning, with where it came from.
+
+    The result is partitioned by symbol, so windows per symbol need no shuffle. Series are shuffled
+    whole, which is far smaller than a row per price. Those of an often fetched symbol could swamp
+    a task and mostly overlap, so they are first reduced to a price per day where they are read.
+    """
+
+    def newest(prices: DataFrame) -> DataFrame:
+        return keep_last(prices, ["symbol", "date"], PRICE_PRECEDENCE)
+
+    seldom, often = split_by_frequency(responses, "stock_name", MOST_SERIES_PER_SYMBOL)
+    candidates = _positive_prices(_fetched_series(seldom).repartition("stock_name"))
+    if often is not None:
+        reduced = newest(_positive_prices(_fetched_series(often)))
+        candidates = candidates.unionByName(reduced.repartition("symbol"))
+    return newest(candidates)
 
 
 def price_revisions(responses: DataFrame) -> DataFrame:
     """Each price that a run gave differently from the last earlier run to cover that day."""
-    per_run = keep_last(
-        _positive_prices(responses), ["symbol", "date", "run_ts"], ["response_id", "pair_pos"]
-    )
+    prices = _positive_prices(_fetched_series(responses))
+    per_run = keep_last(prices, ["symbol", "date", "run_ts"], ["response_id", "pair_pos"])
     by_run = Window.partitionBy("symbol", "date").orderBy("run_ts")
     return (
         per_run.select(
@@ -131,8 +146,12 @@ def price_revisions(responses: DataFrame) -> DataFrame:
     )
 
 
-def _positive_prices(responses: DataFrame) -> DataFrame:
-    pairs = checked_pairs(checked_series(responses.where(F.col("status_code") == 200)))
+def _fetched_series(responses: DataFrame) -> DataFrame:
+    return checked_series(responses.where(F.col("status_code") == 200))
+
+
+def _positive_prices(series: DataFrame) -> DataFrame:
+    pairs = checked_pairs(series)
     return pairs.where(F.col("date").isNotNull() & (F.col("price") > 0)).select(
         F.col("stock_name").alias("symbol"), "date", "price", *PRICE_PRECEDENCE
     )

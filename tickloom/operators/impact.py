@@ -144,7 +144,8 @@ def backtest(returns: DataFrame, sentiment: DataFrame, lookback_days: int = 7) -
     On each trading day a symbol is bought if the `lookback_days` before had more good news than
     bad, and sold short if they had more bad. The position ends on the symbol's next trading day.
     """
-    tone = _by_symbol_and_date(sentiment, "positive - negative AS tone")
+    # With both sides partitioned by symbol, their union is too, and the returns stay in place.
+    tone = _by_symbol_and_date(sentiment, "positive - negative AS tone").repartition("symbol")
     by_day = Window.partitionBy("symbol").orderBy(F.unix_date("date"))
     held = F.col("held")
     days = (

@@ -87,6 +87,21 @@ def sift(rows: DataFrame, few: DataFrame, *key: str) -> DataFrame:
     return rows.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
 
 
+def split_by_frequency(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of rare keys, and those of keys with more than `most` rows, or None if none has.
+
+    The keys are counted now; the rows are not shuffled. Only a bounded number of the commonest keys
+    are split off, since their hashes are broadcast.
+    """
+    sizes = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    frequent = sizes.where(F.col("count") > most)
+    if frequent.isEmpty():
+        return rows, None
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), "_key_hash").limit(_MOST_HOT_KEYS))
+    same_key = F.xxhash64(key) == F.col("_key_hash")
+    return rows.join(hot, same_key, "left_anti"), rows.join(hot, same_key, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The hashes of a bounded number of the commonest keys, each with salts to suit its size."""
     sample = rows.where(F.hash(spread_by) % _SAMPLE_ONE_IN == 0)
