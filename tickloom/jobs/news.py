@@ -1,6 +1,7 @@
 """Jobs that turn landed feeds into the article archive and registry, and keep those current."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import feeds
 from tickloom.operators.skew import absent_from
 from tickloom.operators.tagging import with_tags
-from tickloom.session import materialize
+from tickloom.session import ROWS_PER_FILE, held_on_disk, materialize
 from tickloom.sources import inputs, stores
 from tickloom.sources.folders import Note
 
@@ -48,7 +49,7 @@ class NewsDesk:
         articles = self.find_new(responses, keywords)
         if new := articles.count():
             self.add_to_archive(articles)
-            self._register(articles)
+            self._register(articles.coalesce(math.ceil(new / ROWS_PER_FILE)))
         logger.info("Fetched %d new articles", count + new)
         return count + new
 
@@ -56,9 +57,12 @@ class NewsDesk:
         """The tagged articles that are not registered yet. What is refused is quarantined."""
         items = materialize(feeds.checked_items(inputs.spread(responses), self._cut_off))
         self.quarantine.upsert(feeds.refused(items))
-        seen = materialize(feeds.articles_of(items, self._order))
-        articles = absent_from(seen, self.registry.read(), "news_id")
-        return materialize(feeds.with_archive_day(with_tags(articles, keywords)))
+        # One shuffle by `news_id` serves the first copies, the registry check and the tagging.
+        with (
+            held_on_disk(feeds.articles_of(items, self._order)) as seen,
+            held_on_disk(absent_from(seen, self.registry.read(), "news_id")) as articles,
+        ):
+            return materialize(feeds.with_archive_day(with_tags(articles, keywords)))
 
     def add_to_archive(self, articles: DataFrame) -> None:
         """Archive `articles`, leaving a note that they are still to be registered."""
