@@ -7,7 +7,7 @@ from tests.awkward_data import history_body, prices
 from tests.support import assert_same_rows, at, read_input, rows_of, values, write_input
 from tickloom.cli import QUERIES
 from tickloom.jobs import sentiment
-from tickloom.operators import history, replies, skew
+from tickloom.operators import companies, history, replies, skew
 from tickloom.session import materialize
 from tickloom.sources import inputs, stores
 
@@ -74,6 +74,66 @@ def test_no_requests_store_no_verdicts(spark, scoring_inputs, tmp_path):
     assert stores.sentiment(spark, f"{tmp_path}/verdicts").read().isEmpty()
 
 
+@pytest.fixture
+def verdicts_of_tags(spark, tmp_path):
+    """Match (id, url, company, minute) requests to articles on Acme, with joins as for big tables.
+
+    Each reply has its request's id as its score.
+    """
+
+    def match(links, requests, replied):
+        asked = [
+            {"request_id": n, "url": url, "company": company}
+            | {"requested_at": minute and at(minutes=minute)}
+            for n, url, company, minute in requests
+        ]
+        names = [{"keyword": name, "symbol": "ACME"} for name in ("Acme", "ACME")]
+        landed = [
+            kind.read(spark, write_input(kind, kind.path_in(str(tmp_path)), rows))
+            for kind, rows in [(inputs.COMPANY_KEYWORDS, names), (inputs.ARTICLE_REQUESTS, asked)]
+        ]
+        articles = spark.createDataFrame(
+            [(link, link, at(), ["ACME", None]) for link in links],
+            "news_id string, link string, retrieved_at timestamp, related_companies array<string>",
+        )
+        scored = spark.createDataFrame(
+            [(n, 200, "neutral", float(n or 0)) for n in replied],
+            "request_id bigint, status_code int, final_label string, final_score double",
+        )
+        return companies.tag_verdicts(articles, *landed, scored)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield match
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_requests_for_a_tag_are_reduced_before_any_shuffle(verdicts_of_tags):
+    ids = range(1, 101)
+    tagged = verdicts_of_tags("a", [(n, "a", "Acme", n) for n in ids] * 2, ids)
+    assert shuffled_rows(tagged, "url") == 0
+    assert 0 < shuffled_rows(tagged, "link") <= 4
+    assert values(tagged, "request_id") == [100]
+
+
+def test_odd_requests_give_each_tag_one_verdict(verdicts_of_tags):
+    redelivered = [(1, "a", " acme ", 1)] * 3
+    undated = [(2, "b", "Acme", 1), (3, "b", "Acme", None)]
+    without_id = [(4, "c", "Acme", 1), (None, "c", "Acme", 2)]
+    reused_id = [(5, "d", "Acme", 1), (5, "e", "Acme", 1)]
+    unanswered = [(6, "f", "Acme", 1), (9, "f", "Acme", 1)]
+    unnamed = [(7, "g", None, 1), (8, None, "Acme", 1)]
+    requests = redelivered + undated + without_id + reused_id + unanswered + unnamed
+    tagged = verdicts_of_tags([*"abcdefg", None], requests, [*range(1, 9), None])
+    expected = {None: None, "a": 1, "b": 2, "c": None, "d": 5, "e": 5, "f": None, "g": None}
+    assert values(tagged, "link", "stage", "request_id", "final_score") == [
+        (link, "scored" if n else "not_requested", n, n) for link, n in expected.items()
+    ]
+
+
+def test_without_requests_no_tag_has_a_verdict(verdicts_of_tags):
+    assert values(verdicts_of_tags("a", [], [1]), "stage") == ["not_requested"]
+
+
 def landed_histories(spark, folder, responses):
     """Land (id, symbol, day of the run, pairs) responses in one file, and read them."""
     rows = [

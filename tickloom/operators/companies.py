@@ -79,4 +79,5 @@ def tag_verdicts(
 
 
 def _named_requests(requests: DataFrame, keywords: DataFrame) -> DataFrame:
-    return with_named_symbol(requests.select("url", "company", *REQUEST_ORDER).distinct(), keywords)
+    """The requests about listed companies, each with its `symbol`. Repeated deliveries stay."""
+    return with_named_symbol(requests.select("url", "company", *REQUEST_ORDER), keywords)
